@@ -37,7 +37,7 @@ def storage_key(c: Column) -> Column:
     return F.translate(F.replace(F.replace(c, F.lit("https://"), F.lit("")), F.lit("http://"), F.lit("")), "/", "_")
 
 
-def is_post_url(url: Column, site: str) -> Column:
+def is_post_url(url: Column, site: str | Column) -> Column:
     """Contains the site and one of the post path markers, case-sensitively."""
     marker = None
     for m in POST_PATH_MARKERS:

@@ -53,11 +53,16 @@ def usable(pages: DataFrame) -> DataFrame:
 def spread(pages: DataFrame, per_core: int = 2) -> DataFrame:
     """Round-robin a thin input over the cluster before the CPU-bound markup pass.
 
-    Large inputs already arrive in many splits and are left alone, so page
-    bodies are only shuffled when there would otherwise be idle cores.
+    The optimizer's size estimate (no job is run) tells how many splits the
+    input would get; only when that is below the cluster's cores times
+    ``per_core`` are the page bodies shuffled out.  Large inputs already arrive
+    in many splits and are left alone.
     """
-    target = pages.sparkSession.sparkContext.defaultParallelism * per_core
-    if pages.rdd.getNumPartitions() < target:
+    spark = pages.sparkSession
+    target = spark.sparkContext.defaultParallelism * per_core
+    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b"))
+    estimated = int(str(pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimated // max(split, 1) < target:
         return pages.repartition(target)
     return pages
 
@@ -273,6 +278,13 @@ def post_columns(df: DataFrame, profile: str = "standard", count_reposts: bool =
         "comments": f"CAST({comments} AS BIGINT)",
         "reposts": f"CAST({reposts} AS BIGINT)",
         "n_jsonld": "CAST(size(doc.jsonld) AS INT)",
+        "counters": "_counters",
+        "counter_likes": f"CAST({last_value('_counters', is_like)} AS BIGINT)",
+        "counter_comments": f"CAST({last_value('_counters', is_comment)} AS BIGINT)",
+        "counter_reposts": f"CAST({last_value('_counters', is_share)} AS BIGINT)",
+        "text_likes": f"CAST({text_count('doc.text', TEXT_LIKES)} AS BIGINT)",
+        "text_comments": f"CAST({text_count('doc.text', TEXT_COMMENTS)} AS BIGINT)",
+        "raw_jsonld": f"transform(doc.jsonld, {lam(lambda x: f'{x}.json')})",
         "jsonld_authors": jsonld_authors("objs"),
         "bad_jsonld": "doc.bad_jsonld",
         "raw_date": "_raw_date",
