@@ -413,3 +413,80 @@ def attach_pages(candidates: DataFrame, pages: DataFrame) -> DataFrame:
         candidates.join(latest, candidates["url"] == latest["fetched_url"], "left")
         .select("campaign_id", "url", "page_id", F.coalesce("fetched", F.lit(False)).alias("fetched"))
     )
+
+
+# -- reference SQL (DuckDB, tables registered as views by name) --------------------------
+
+CAMPAIGN_TERMS_SQL = r"""
+WITH lists AS (
+    SELECT campaign_id, 'event' AS kind, regexp_split_to_array(event_keywords, '\r\n|\n|\r') AS parts FROM campaigns
+    UNION ALL SELECT campaign_id, 'company', regexp_split_to_array(companies, '\r\n|\n|\r') FROM campaigns
+    UNION ALL SELECT campaign_id, 'url', regexp_split_to_array(post_urls, '\r\n|\n|\r') FROM campaigns
+    UNION ALL SELECT campaign_id, 'filter_company', string_split(filter_companies, ',') FROM campaigns
+    UNION ALL SELECT campaign_id, 'filter_slug', string_split(filter_slugs, ',') FROM campaigns
+), kept AS (
+    SELECT campaign_id, kind,
+           list_filter(list_transform(parts, lambda p: regexp_replace(p, '^\s+|\s+$', '', 'g')), lambda p: p <> '') AS terms
+    FROM lists WHERE parts IS NOT NULL
+)
+SELECT campaign_id, kind, CAST(generate_subscripts(terms, 1) - 1 AS INTEGER) AS pos, unnest(terms) AS term
+FROM kept
+"""
+
+SEARCH_RESULT_LINKS_SQL = r"""
+WITH docs AS (
+    SELECT response_id, campaign_id, query, requested_at, CAST(body AS JSON) AS doc
+    FROM search_responses
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'
+), arrays AS (
+    SELECT response_id, campaign_id, query, requested_at,
+           CASE WHEN json_type(doc, '$.organic_results') = 'ARRAY' THEN json_extract(doc, '$.organic_results[*]') END AS arr
+    FROM docs
+), elements AS (
+    SELECT response_id, campaign_id, query, requested_at,
+           unnest(arr) AS el, unnest(generate_series(1, len(arr))) AS rank
+    FROM arrays WHERE arr IS NOT NULL
+), urls AS (
+    SELECT response_id, campaign_id, query, requested_at, CAST(rank AS INTEGER) AS rank,
+           coalesce(
+               CASE WHEN json_type(el, '$.link') = 'VARCHAR' AND json_extract_string(el, '$.link') <> ''
+                    THEN json_extract_string(el, '$.link') END,
+               CASE WHEN regexp_matches(query, '^site:\S+/company "') AND json_type(el, '$.formattedUrl') = 'VARCHAR'
+                         AND json_extract_string(el, '$.formattedUrl') <> ''
+                    THEN json_extract_string(el, '$.formattedUrl') END) AS url
+    FROM elements
+)
+SELECT * FROM urls WHERE url IS NOT NULL
+"""
+
+SITE_URLS_SQL = f"""
+SELECT response_id, rank, url FROM ({SEARCH_RESULT_LINKS_SQL}) WHERE contains(url, 'social.example.com')
+"""
+
+POST_URLS_SQL = f"""
+SELECT response_id, rank, url FROM ({SEARCH_RESULT_LINKS_SQL})
+WHERE contains(url, 'social.example.com')
+  AND (contains(url, '/posts/') OR contains(url, '/feed/update/') OR contains(url, '/activity:')
+       OR contains(url, '/activity/'))
+"""
+
+COMPANY_SLUG_FROM_URL_SQL = f"""
+WITH urls AS (SELECT DISTINCT url FROM ({SEARCH_RESULT_LINKS_SQL})),
+paths AS (
+    SELECT url, regexp_extract(regexp_replace(regexp_replace(url, '^[A-Za-z][A-Za-z0-9+.\\-]*:', ''),
+                                              '^//[^/?#]*', ''), '^([^?#]*)', 1) AS path
+    FROM urls
+), segs AS (
+    SELECT url, list_filter(string_split(path, '/'), lambda s: s <> '') AS segs FROM paths
+)
+SELECT url,
+       CASE WHEN len(segs) = 0 THEN NULL
+            WHEN list_position(segs, 'company') IS NOT NULL AND list_position(segs, 'company') < len(segs)
+                THEN segs[list_position(segs, 'company') + 1]
+            ELSE segs[len(segs)] END AS slug
+FROM segs
+"""
+
+APPROX_LINK_COUNTS_SQL = f"""
+SELECT query, count(DISTINCT url) AS approx_urls FROM ({SEARCH_RESULT_LINKS_SQL}) GROUP BY query
+"""

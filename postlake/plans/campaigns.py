@@ -20,6 +20,7 @@ from postlake.operators import discovery as DS
 from postlake.operators import extract as X
 from postlake.operators import filters as FL
 from postlake.operators import metrics as M
+from postlake.session import materialize
 
 
 @dataclass
@@ -29,18 +30,19 @@ class CampaignPlan:
     pages: DataFrame
     _memo: dict = field(default_factory=dict)
 
+    # Intermediates whose lineage is cut: each is used by several later steps.
+    CUT = frozenset({"slug_arrays", "dash_requests", "dash_cands", "kw_cands:False", "cand_pages"})
+
     def _get(self, name: str, build):
         """Build an intermediate once and cut its lineage.
 
-        Later steps read the checkpointed result from the shared checkpoint
-        folder instead of re-planning (and re-running) everything upstream of
-        it at each use.  Without a checkpoint folder the plan stays lazy.
+        Later steps read the written result from the shared checkpoint folder
+        instead of re-planning (and re-running) everything upstream of it at
+        each use.  Without a shared folder the plan stays lazy.
         """
         if name not in self._memo:
             df = build()
-            if df.sparkSession.sparkContext.getCheckpointDir():
-                df = df.checkpoint(eager=True)
-            self._memo[name] = df
+            self._memo[name] = materialize(df) if name in self.CUT else df
         return self._memo[name]
 
     # discovery ------------------------------------------------------------------

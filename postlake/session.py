@@ -8,8 +8,7 @@ skewed shuffle partitions are split.
 from __future__ import annotations
 
 import uuid
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -45,7 +44,25 @@ def work_dir(spark: SparkSession) -> str:
     The folder comes from ``spark.checkpoint.dir`` (set by the cluster); jobs
     write side tables and versions below it, never to machine-local space.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = shared_dir(spark)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
     return f"{base.rstrip('/')}/postlake-{uuid.uuid4().hex[:12]}"
+
+
+def shared_dir(spark: SparkSession) -> str | None:
+    """The cluster's shared checkpoint folder, if one is configured."""
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    Later plans read the checkpoint files instead of re-planning and re-running
+    everything upstream at each use, and a lost executor recomputes from the
+    checkpoint, not from the start of the job.  Without a shared folder the
+    DataFrame is returned unchanged.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
