@@ -1,0 +1,197 @@
+"""Jobs checked against brute-force Python over the same stored tables."""
+
+import json
+from collections import defaultdict
+from datetime import date
+
+import pytest
+
+import campaign_oracle as CO
+import rules_oracle as R
+from postlake.plans import jobs
+
+
+@pytest.fixture(scope="module", params=["small", "odd"])
+def case(request, small_root, odd_root):
+    root = small_root if request.param == "small" else odd_root
+    return root, CO.Campaigns(root)
+
+
+def same(got, expected):
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))
+
+
+def usable(o):
+    return [p for p in o.pages if p["raw_html"] and p["status"] in (None, 200)]
+
+
+def posts_of(o):
+    out = []
+    for p in usable(o):
+        rec = R.parse(p["raw_html"].decode("utf-8", "ignore"))
+        rec.update(page_id=p["page_id"], fetched_url=p["fetched_url"], fetched_at=p["fetched_at"].replace(tzinfo=None))
+        rec["url"] = rec["url"] or p["fetched_url"]
+        out.append(rec)
+    return out
+
+
+def test_minimal_profile(spark, case):
+    root, o = case
+    got = [tuple(r) for r in jobs.parse_posts_minimal(spark, root).collect()]
+    exp = []
+    for p in usable(o):
+        m = R.parse_minimal(p["raw_html"].decode("utf-8", "ignore"))
+        exp.append((p["page_id"], m["url"], m["title"], m["content"], m["date_published"], m["likes"], m["comments"],
+                    m["reposts"]))
+    same(got, exp)
+
+
+def test_jsonld_objects_and_page_text(spark, case):
+    root, o = case
+    exp_objs, exp_text = [], []
+    for p in usable(o):
+        parts = R.scan_page(p["raw_html"].decode("utf-8", "ignore"))
+        exp_objs += [(p["page_id"], i, v["kind"], v["json"]) for i, v in enumerate(parts["jsonld"])]
+        exp_text.append((p["page_id"], parts["text"]))
+    same([tuple(r) for r in jobs.jsonld_objects(spark, root).collect()], exp_objs)
+    same([tuple(r) for r in jobs.page_text(spark, root).collect()], exp_text)
+
+
+def test_top_hits_and_run_counts(spark, case):
+    root, o = case
+    exp = set()
+    for c in o.campaigns:
+        n = c["results_per_search"]
+        if c["mode"] == CO.KEYWORD:
+            qs = [f'site:{c["site"]}/posts "{k}"' for k in dict.fromkeys(CO.terms(c)["event"])]
+        else:
+            qs = o.requests(c)
+        for q in qs:
+            exp |= {(c["campaign_id"], q, rank, url) for rank, url in o.hits(q, n)}
+    same([tuple(r) for r in jobs.top_hits_per_search(spark, root).collect()], exp)
+    counts = []
+    for c in o.campaigns:
+        cands = o.candidates(c)
+        fetched = sum(1 for u in cands if o.page(u)[1])
+        if c["mode"] == CO.KEYWORD:
+            counts.append((c["campaign_id"], len(dict.fromkeys(CO.terms(c)["event"])), len(cands), fetched, fetched))
+        else:
+            kept = sum(1 for v in o.outcomes(c).values() if v == "kept")
+            counts.append((c["campaign_id"], len(o.requests(c)), len(cands), fetched, kept))
+    same([tuple(r) for r in jobs.run_counts(spark, root).collect()], counts)
+
+
+def test_report_and_company_comparison(spark, case, out_dir):
+    root, o = case
+    report, comparison = [], []
+    for c in o.campaigns:
+        dashboard = c["mode"] in (CO.EVENT, CO.COMPANY, CO.URLS)
+        posts = o.campaign_posts(c) if dashboard else []
+        for u, pid, p in posts:
+            if o.company_ok(c, p) and o.date_ok(c, p):
+                likes, comments = p["likes"] or 0, p["comments"] or 0
+                report.append((c["campaign_id"], u, p["url"], p["title"], p["author"], R.utc_time(p["date_published"]),
+                               likes, comments, 0, likes + comments))
+        if c["only_company"]:
+            for name in dict.fromkeys(CO.terms(c)["filter_company"]):
+                hit = [p for _, _, p in posts if o.date_ok(c, p) and o.company_ok(c, p, names=[CO.normalize(name)])]
+                eng = [(p["likes"] or 0) + (p["comments"] or 0) for p in hit]
+                comparison.append((c["campaign_id"], name, len(hit), sum(p["likes"] or 0 for p in hit),
+                                   sum(p["comments"] or 0 for p in hit),
+                                   CO._rint(sum(eng) / len(eng) * 10) / 10 if eng else None))
+    same([tuple(r) for r in jobs.post_report(spark, root, out=out_dir).collect()], report)
+    same([tuple(r) for r in jobs.company_engagement_comparison(spark, root).collect()], comparison)
+
+
+def test_engagement_jobs(spark, case):
+    root, o = case
+    posts = posts_of(o)
+    keyed = defaultdict(list)
+    for p in posts:
+        if p["url"] is not None:
+            keyed[p["url"]].append(p)
+    history = []
+    monthly = defaultdict(lambda: [0, 0, 0, 0])
+    for url, ps in keyed.items():
+        ps.sort(key=lambda p: (p["fetched_at"], p["page_id"]))
+        prev = None
+        for i, p in enumerate(ps):
+            def d(k):
+                return None if prev is None or p[k] is None or prev[k] is None else p[k] - prev[k]
+
+            history.append((url, p["page_id"], p["fetched_at"], p["likes"], p["comments"], i + 1, d("likes"), d("comments")))
+            prev = p
+        last = ps[-1]
+        t = R.utc_time(last["date_published"])
+        m = monthly[date(t.year, t.month, 1) if t else None]
+        likes, comments = last["likes"] or 0, last["comments"] or 0
+        m[0] += 1
+        m[1] += likes
+        m[2] += comments
+        m[3] += likes + comments
+    same([tuple(r) for r in jobs.engagement_history(spark, root).collect()], history)
+    same([tuple(r) for r in jobs.monthly_engagement(spark, root).collect()], [(k, *v) for k, v in monthly.items()])
+
+
+def test_company_window_kpis(spark, case):
+    root, o = case
+    names, slugs = ["quillmark analytics"], ["quillmark-analytics"]
+    campaign = {"only_company": True, "filter_company": None, "start_date": date(2025, 3, 1),
+                "end_date": date(2025, 8, 31)}
+    o.resolved = lambda c, sequential=False: []
+    kept = []
+    for p in posts_of(o):
+        p = dict(p)
+        p["authors"] = []
+        parts = R.scan_page(next(x for x in o.pages if x["page_id"] == p["page_id"])["raw_html"].decode("utf-8", "ignore"))
+        for v in (json.loads(x["json"]) for x in parts["jsonld"]):
+            if isinstance(v, dict):
+                p["authors"].append(R.first(v.get("author"), v.get("creator"), v.get("publisher")))
+        c = {**campaign, "event_keywords": None, "companies": None, "post_urls": None,
+             "filter_companies": "Quillmark Analytics", "filter_slugs": "quillmark-analytics"}
+        if o.company_ok(c, p, names=names) and o.date_ok(c, p):
+            kept.append(p)
+    likes = [p["likes"] or 0 for p in kept]
+    comments = [p["comments"] or 0 for p in kept]
+
+    def mean(xs):
+        return CO._rint(sum(xs) / len(xs) * 10) / 10 if xs else None
+
+    exp = (len(kept), sum(likes), sum(comments), 0, mean(likes), mean(comments),
+           mean([a + b for a, b in zip(likes, comments)]))
+    assert tuple(jobs.company_window_kpis(spark, root).first()) == exp
+    assert slugs
+
+
+def test_saved_records_and_files(spark, case, out_dir):
+    root, o = case
+    files = CO.load(root, "record_files")
+    exp = []
+    keys = ("url", "title", "description", "content", "likes", "comments", "author", "date_published", "images",
+            "shared_url", "raw_jsonld", "source_file", "fetched_url", "reposts")
+    for f in files:
+        try:
+            d = json.loads(f["body"])
+        except ValueError:
+            continue
+        if not isinstance(d, dict):
+            continue
+
+        def t(k):
+            return R.text(d.get(k))
+
+        def n(k):
+            v = d.get(k)
+            return v if isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63 else None
+
+        imgs = d.get("images")
+        exp.append((f["file_name"], t("url"), t("title"), t("description"), t("content"), t("author"),
+                    t("date_published"), t("shared_url"), t("source_file"), t("fetched_url"), n("likes"),
+                    n("comments"), n("reposts"), [x for x in imgs if isinstance(x, str)] if isinstance(imgs, list) else [],
+                    len(d["raw_jsonld"]) if isinstance(d.get("raw_jsonld"), list) else 0,
+                    sorted(k for k in d if k not in keys)))
+    same([tuple(r) for r in jobs.saved_record_import(spark, root, out=out_dir).collect()], exp)
+    html = [(p["page_id"], p["source_file"], p["fetched_at"].replace(tzinfo=None),
+             (p["raw_html"] or b"").decode("utf-8", "ignore"))
+            for p in o.pages if p["source_file"] is not None and p["source_file"].lower().endswith(".html")]
+    same([tuple(r) for r in jobs.html_file_scan(spark, root).collect()], html)
