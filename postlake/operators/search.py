@@ -44,14 +44,12 @@ def search_corpus(corpus: DataFrame, requests: DataFrame) -> DataFrame:
         .alias("text"),
         (F.coalesce("likes", F.lit(0)) + F.coalesce("comments", F.lit(0))).alias("score"),
     ).withColumn("section", _section(F.col("bare_url")))
-    # A prefix without a path (just the site) joins on the site alone.
-    by_section = reqs.filter(F.col("prefix").contains("/")).join(docs, "section")
-    by_site = reqs.filter(~F.col("prefix").contains("/")).drop("section").join(
-        docs.withColumn("prefix", F.split("bare_url", "/")[0]).drop("section"), "prefix"
-    )
-    cols = ["campaign_id", "query", "results_per_search", "prefix", "phrases", "url", "bare_url", "text", "score"]
+    # A request joins on the prefix's section ('site/section'), or on the site alone when the prefix
+    # has no path; each post offers both keys, so one equi-join covers both kinds of request.
+    reqs = reqs.withColumn("key", F.when(F.col("prefix").contains("/"), F.col("section")).otherwise(F.col("prefix")))
+    keyed = docs.withColumn("key", F.explode(F.array(F.col("section"), F.split("bare_url", "/")[0])))
     matched = (
-        by_section.select(*cols).unionByName(by_site.select(*cols))
+        reqs.drop("section").join(keyed.drop("section"), "key")
         .filter(F.col("bare_url").startswith(F.col("prefix")))
         .filter(F.expr("forall(phrases, p -> contains(text, p))"))
     )

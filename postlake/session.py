@@ -8,6 +8,8 @@ skewed shuffle partitions are split.
 from __future__ import annotations
 
 import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_CONF = {
@@ -55,14 +57,22 @@ def shared_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, reuse_input: bool = False) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared checkpoint folder.
 
     Later plans read the checkpoint files instead of re-planning and re-running
     everything upstream at each use, and a lost executor recomputes from the
-    checkpoint, not from the start of the job.  Without a shared folder the
-    DataFrame is returned unchanged.
+    checkpoint, not from the start of the job.  A checkpoint computes its input
+    once for the job and once more to write the files; with ``reuse_input``
+    (for costly inputs such as parsed pages) the rows are persisted in between
+    so the upstream runs only once.  Without a shared folder the DataFrame is
+    returned unchanged.
     """
     if not df.sparkSession.sparkContext.getCheckpointDir():
         return df
-    return df.checkpoint(eager=True)
+    if not reuse_input:
+        return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cut = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return cut

@@ -84,23 +84,27 @@ def _initial_state(spark: SparkSession, master_path: str) -> DataFrame:
                          F.lit(None).cast("bigint").alias("seen_page_id"))
 
 
-def fold_batch(state: DataFrame, pages: DataFrame) -> DataFrame:
-    """The next master state after folding one batch of pages into ``state``."""
+def batch_rows(pages: DataFrame) -> DataFrame:
+    """Keyword-shaped master rows of a batch's usable pages, with their fetch order."""
     posts = X.parse_posts(X.usable(pages))
     posts = posts.withColumn("url", F.coalesce(F.nullif(F.col("url"), F.lit("")), F.col("fetched_url")))
-    rows = MS.master_rows(posts, "keyword", keep=("fetched_at", "page_id")).withColumn(
+    return MS.master_rows(posts, "keyword", keep=("fetched_at", "page_id")).withColumn(
         "seen_fetched_at", F.col("fetched_at")).withColumn("seen_page_id", F.col("page_id"))
-    order = F.struct("fetched_at", "page_id")
-    winners = rows.filter(F.col("url").isNotNull()).groupBy("url").agg(F.max_by(F.struct(*rows.columns), order).alias("w"))
-    winners = winners.select("w.*")
+
+
+def fold_batch(state: DataFrame, rows: DataFrame) -> DataFrame:
+    """The next master state after folding one batch's rows (see ``batch_rows``) into ``state``.
+
+    Per URL only an incoming fetch later than the one that produced the stored
+    row may replace it, so the order pages arrive in does not matter.
+    """
     seen = state.filter(F.col("url").isNotNull() & F.col("seen_page_id").isNotNull()).groupBy("url").agg(
         F.max(F.struct("seen_fetched_at", "seen_page_id")).alias("seen")
     )
-    newer = winners.join(seen, "url", "left").filter(
-        F.col("seen").isNull() | (F.struct("fetched_at", "page_id") > F.col("seen"))
+    newer = rows.join(seen, "url", "left").filter(
+        F.col("url").isNull() | F.col("seen").isNull() | (F.struct("fetched_at", "page_id") > F.col("seen"))
     ).drop("seen")
-    incoming = newer.unionByName(rows.filter(F.col("url").isNull()))
-    return MS.upsert(state, incoming, "keyword", columns=tuple(STATE.fieldNames()), extra_in_shape=ORDER_COLS)
+    return MS.upsert(state, newer, "keyword", columns=tuple(STATE.fieldNames()), extra_in_shape=ORDER_COLS)
 
 
 def ingest_page_stream(spark: SparkSession, source: str, master_path: str, out: str,
@@ -115,7 +119,8 @@ def ingest_page_stream(spark: SparkSession, source: str, master_path: str, out:
         if batch_id + 1 in SK.committed_versions(s, state_base):
             return
         state = SK.read_current(s, state_base, STATE)
-        SK.write_version(fold_batch(state, batch), state_base, batch_id + 1)
+        rows = batch_rows(batch)
+        SK.write_version(fold_batch(state, rows), state_base, batch_id + 1)
 
     _run(page_stream(spark, source, files_per_batch), handle, f"{out}/stream_master_checkpoint")
     return SK.read_current(spark, state_base, STATE).select(*T.MASTER_COLUMNS)

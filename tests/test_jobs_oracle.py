@@ -1,6 +1,7 @@
 """Jobs checked against brute-force Python over the same stored tables."""
 
 import json
+import re
 from collections import defaultdict
 from datetime import date
 
@@ -195,3 +196,30 @@ def test_saved_records_and_files(spark, case, out_dir):
              (p["raw_html"] or b"").decode("utf-8", "ignore"))
             for p in o.pages if p["source_file"] is not None and p["source_file"].lower().endswith(".html")]
     same([tuple(r) for r in jobs.html_file_scan(spark, root).collect()], html)
+
+
+def test_corpus_search(spark, case):
+    root, o = case
+    latest = {}
+    for p in posts_of(o):
+        if p["url"] is not None:
+            key = (p["fetched_at"], p["page_id"])
+            if p["url"] not in latest or key > latest[p["url"]][0]:
+                latest[p["url"]] = (key, p)
+    corpus = [p for _, p in latest.values()]
+    exp = []
+    for c in o.campaigns:
+        if c["mode"] not in (CO.EVENT, CO.COMPANY):
+            continue
+        for q in o.requests(c):
+            prefix = q[len("site:"):].split(" ")[0]
+            phrases = [CO.normalize(x) for x in re.findall(r'"([^"]*)"', q)]
+            hits = []
+            for p in corpus:
+                bare = re.sub(r"^www\.", "", re.sub(r"^[A-Za-z][A-Za-z0-9+.\-]*://", "", p["url"]))
+                text = " ".join(CO.normalize(p[k]) for k in ("title", "content", "description"))
+                if bare.startswith(prefix) and all(ph in text for ph in phrases):
+                    hits.append(p)
+            hits.sort(key=lambda p: (-((p["likes"] or 0) + (p["comments"] or 0)), p["url"]))
+            exp += [(c["campaign_id"], q, i + 1, p["url"]) for i, p in enumerate(hits[: c["results_per_search"]])]
+    same([tuple(r) for r in jobs.corpus_search(spark, root).collect()], exp)
