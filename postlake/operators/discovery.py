@@ -405,10 +405,11 @@ def attach_pages(candidates: DataFrame, pages: DataFrame) -> DataFrame:
     """Each candidate (campaign_id, url) with the page_id of its latest fetch and whether it is usable.
 
     The URL must equal the fetched URL exactly; a missing fetch gives page_id
-    NULL and fetched false.
+    NULL and fetched false.  The latest fetch per URL is aggregated before the
+    join (combined on the map side), so a URL stored very many times reaches
+    the join as one row.
     """
-    latest = latest_fetches(pages.join(candidates.select(F.col("url").alias("fetched_url")).distinct(),
-                                       "fetched_url", "left_semi"))
+    latest = latest_fetches(pages)
     return (
         candidates.join(latest, candidates["url"] == latest["fetched_url"], "left")
         .select("campaign_id", "url", "page_id", F.coalesce("fetched", F.lit(False)).alias("fetched"))

@@ -223,3 +223,109 @@ def test_corpus_search(spark, case):
             hits.sort(key=lambda p: (-((p["likes"] or 0) + (p["comments"] or 0)), p["url"]))
             exp += [(c["campaign_id"], q, i + 1, p["url"]) for i, p in enumerate(hits[: c["results_per_search"]])]
     same([tuple(r) for r in jobs.corpus_search(spark, root).collect()], exp)
+
+
+def storage_key(s):
+    if s is None:
+        return None
+    return s.replace("https://", "").replace("http://", "").replace("/", "_")
+
+
+def test_keys_archives_and_quarantine(spark, case, out_dir):
+    root, o = case
+    keys = []
+    for p in o.pages:
+        base = p["fetched_url"]
+        if base is None and p["raw_html"] and p["status"] in (None, 200):
+            base = R.parse(p["raw_html"].decode("utf-8", "ignore"), "extended")["url"] or None
+        keys.append((p["page_id"], storage_key(base or p["source_file"])))
+    same([tuple(r) for r in jobs.storage_keys(spark, root).collect()], keys)
+    archive = {}
+    for p in o.pages:
+        if p["fetched_url"] is not None and p["status"] == 200 and p["raw_html"]:
+            k = storage_key(p["fetched_url"])
+            if k not in archive or (p["fetched_at"], p["page_id"]) > (archive[k]["fetched_at"], archive[k]["page_id"]):
+                archive[k] = p
+    same([(r.storage_key, r.page_id, r.fetched_url, r.html) for r in jobs.page_archive(spark, root, out=out_dir).collect()],
+         [(k, p["page_id"], p["fetched_url"], p["raw_html"].decode("utf-8", "ignore")) for k, p in archive.items()])
+    latest_record = {}
+    for p in usable(o):
+        if p["fetched_url"] is not None:
+            k = storage_key(p["fetched_url"])
+            if k not in latest_record or (p["fetched_at"], p["page_id"]) > latest_record[k]:
+                latest_record[k] = (p["fetched_at"], p["page_id"])
+    records = [(k, v[1]) for k, v in latest_record.items()]
+    same([(r.storage_key, r.page_id) for r in jobs.record_archive(spark, root, out=out_dir).collect()], records)
+    reasons = []
+    for p in o.pages:
+        if not p["raw_html"]:
+            reasons.append((p["page_id"], "no_body"))
+        elif p["status"] not in (None, 200):
+            reasons.append((p["page_id"], "http_error"))
+        else:
+            parts = R.scan_page(p["raw_html"].decode("utf-8", "ignore"))
+            if parts["bad_jsonld"]:
+                reasons.append((p["page_id"], "bad_jsonld"))
+            elif not any(R.is_posting(json.loads(v["json"])) for v in parts["jsonld"]):
+                reasons.append((p["page_id"], "no_posting"))
+    same([tuple(r) for r in jobs.parse_quarantine(spark, root, out=out_dir).collect()], reasons)
+
+
+def test_counters_times_and_engagement(spark, case):
+    root, o = case
+    counters, times, eng = [], [], []
+    for p in usable(o):
+        html = p["raw_html"].decode("utf-8", "ignore")
+        values = [json.loads(v["json"]) for v in R.scan_page(html)["jsonld"]]
+        posting = next((v for v in values if R.is_posting(v)), {})
+        stats = R.first(posting.get("interactionStatistic"), posting.get("interactionStatistics"))
+        stats = [stats] if isinstance(stats, dict) else stats if isinstance(stats, list) else []
+        for i, c in enumerate(stats):
+            if isinstance(c, dict):
+                raw = R.first(c.get("userInteractionCount"), c.get("interactionCount"))
+                counters.append((p["page_id"], i, R.text(c.get("interactionType")),
+                                 None if raw is None else json.dumps(raw, ensure_ascii=False, separators=(",", ":")),
+                                 R.counter_value(raw)))
+        rec = R.parse(html)
+        times.append((p["page_id"], R.utc_time(rec["date_published"])))
+        likes, comments = rec["likes"] or 0, rec["comments"] or 0
+        eng.append((p["page_id"], likes, comments, 0, likes + comments))
+    same([tuple(r) for r in jobs.counter_values(spark, root).collect()], counters)
+    same([tuple(r) for r in jobs.utc_publish_times(spark, root).collect()], times)
+    same([tuple(r) for r in jobs.post_engagement(spark, root).collect()], eng)
+    totals = jobs.engagement_totals(spark, root).first()
+    assert tuple(totals) == (len(eng), sum(e[1] for e in eng), sum(e[2] for e in eng), 0)
+
+
+def test_master_upsert_and_runs(spark, case, out_dir):
+    root, o = case
+    cols = ("url", "title", "author", "content", "likes", "comments", "date_published", "images", "shared_url",
+            "description", "source_file", "raw_jsonld_present", "reposts", "fetched_url")
+    stored = CO.load(root, "master_posts")
+    winners = {}
+    for p in posts_of(o):
+        if p["fetched_url"] is None:
+            continue
+        if p["url"] not in winners or (p["fetched_at"], p["page_id"]) > (winners[p["url"]]["fetched_at"], winners[p["url"]]["page_id"]):
+            winners[p["url"]] = p
+    expected = [tuple(r[c] for c in cols) for r in stored if r["url"] is None or r["url"] not in winners]
+    for url, p in winners.items():
+        kept = [r for r in stored if r["url"] == url]
+        extra = min(((r["raw_jsonld_present"], r["reposts"], r["fetched_url"]) for r in kept),
+                    key=lambda t: tuple((x is not None, x) for x in t), default=(None, None, None))
+        expected.append((url, p["title"], p["author"], p["content"], p["likes"], p["comments"], p["date_published"],
+                         json.dumps(p["images"], ensure_ascii=False, separators=(",", ":")), p["shared_url"],
+                         p["description"], None, *extra))
+    got = [tuple(r) for r in jobs.master_upsert(spark, root, out=out_dir).collect()]
+    same(got, expected)
+    runs = []
+    for c in o.campaigns:
+        if c["mode"] != CO.KEYWORD:
+            continue
+        for u in o.candidates(c):
+            pid, ok = o.page(u)
+            if ok:
+                p = o.parsed(pid)
+                runs.append((c["campaign_id"], u, pid, p["url"] or u, p["title"], p["author"], p["likes"], p["comments"],
+                             p["date_published"]))
+    same([tuple(r) for r in jobs.keyword_run(spark, root, out=out_dir).collect()], runs)
