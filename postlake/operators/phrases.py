@@ -1,0 +1,67 @@
+"""Which of a fixed set of phrases occur in each text, in one pass per text.
+
+An Aho-Corasick automaton over all phrases finds every phrase occurring in a
+text in time linear in the text, however many phrases there are, so matching
+a corpus against many search requests costs one scan of the corpus instead of
+one comparison per (text, request) pair.  The phrase list travels to executors
+as a broadcast variable and the automaton is built once per Python worker.
+
+This module imports only the standard library, pandas and pyahocorasick, and
+registers itself to be pickled by value, so executors need not have the
+package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql.functions import pandas_udf
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_AUTOMATA: dict = {}
+
+
+def _automaton(key, phrases):
+    import ahocorasick
+
+    if key not in _AUTOMATA:
+        automaton = ahocorasick.Automaton()
+        for i, phrase in enumerate(phrases):
+            if phrase:
+                automaton.add_word(phrase, i)
+        if len(automaton):
+            automaton.make_automaton()
+        _AUTOMATA.clear()
+        _AUTOMATA[key] = automaton
+    return _AUTOMATA[key]
+
+
+def phrase_matcher(spark, phrases: list[str]):
+    """A column function: text -> ARRAY<INT> of the indexes of ``phrases`` occurring in it.
+
+    An empty phrase occurs in every text.
+    """
+    shared = spark.sparkContext.broadcast(list(phrases))
+    empty = [i for i, p in enumerate(phrases) if not p]
+    key = id(shared)
+
+    @pandas_udf("array<int>")
+    def matched(texts: pd.Series) -> pd.Series:
+        automaton = _automaton(key, shared.value)
+        out = []
+        for text in texts:
+            found = set(empty)
+            if text and len(automaton):
+                found.update(i for _, i in automaton.iter(text))
+            out.append(sorted(found))
+        return pd.Series(out)
+
+    def apply(text: Column) -> Column:
+        return matched(text)
+
+    return apply

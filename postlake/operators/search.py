@@ -6,11 +6,15 @@ content and description (joined by spaces) contain every normalized phrase.
 Matches are ranked per request by likes + comments (NULL as 0) descending,
 then URL, and the first results_per_search are kept.
 
-Requests and posts meet through an equi-join on the prefix's first two path
-components (site and section), so each post is compared only with the
-requests aimed at its section; requests are the small, user-supplied side.
-The per-request top-N uses ``row_number`` with a rank filter, which Spark
-turns into a group limit applied before the final sort.
+Plan: the distinct phrases of all requests (user input, size-checked) go to
+the executors as one Aho-Corasick automaton, and one pass over the corpus
+lists the phrases each post contains.  Each request then meets posts through a
+single anchor token (its longest phrase, or its section when it has no
+phrase), so a post is paired only with requests it can match; the remaining
+phrases and the prefix are checked on those pairs.  No (post, request) pair is
+formed for a post that lacks the request's anchor phrase.  The per-request
+top-N is a ``row_number`` filter, which Spark turns into a group limit applied
+before the final sort.
 """
 
 from __future__ import annotations
@@ -19,6 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.operators.filters import normalized
+from postlake.operators.phrases import phrase_matcher
+
+# Distinct request phrases shipped to executors at most; requests are campaign input.
+MAX_PHRASES = 1_000_000
 
 
 def _section(path: F.Column) -> F.Column:
@@ -32,26 +40,55 @@ def search_corpus(corpus: DataFrame, requests: DataFrame) -> DataFrame:
     ``corpus`` has url, title, content, description, likes, comments;
     ``requests`` has campaign_id, query, results_per_search.
     """
+    spark = corpus.sparkSession
     reqs = requests.select(
         "campaign_id", "query", "results_per_search",
         F.regexp_extract("query", r"^site:(\S*)", 1).alias("prefix"),
-        F.expr(f"transform(regexp_extract_all(query, '\"([^\"]*)\"', 1), p -> {normalized('p')})").alias("phrases"),
-    ).withColumn("section", _section(F.col("prefix")))
+        F.expr(f"array_distinct(transform(regexp_extract_all(query, '\"([^\"]*)\"', 1), p -> {normalized('p')}))")
+        .alias("phrases"),
+    )
+    phrase_list = reqs.select(F.explode("phrases").alias("phrase")).distinct()
+    n_phrases = phrase_list.count()
+    if n_phrases > MAX_PHRASES:
+        raise ValueError(f"{n_phrases} distinct request phrases exceed the limit of {MAX_PHRASES}")
+    phrases = sorted(r.phrase for r in phrase_list.collect())
+    ids = spark.createDataFrame(list(enumerate(phrases)), "pid int, phrase string")
+
+    with_ids = (
+        reqs.select("campaign_id", "query", F.explode_outer("phrases").alias("phrase"))
+        .join(ids, "phrase", "left")
+        .groupBy("campaign_id", "query")
+        .agg(F.expr("filter(collect_list(struct(length(phrase) AS len, pid)), x -> x.pid IS NOT NULL)").alias("ps"))
+    )
+    anchor = F.when(
+        F.size("ps") > 0,
+        F.concat(F.lit("p"), F.expr("array_max(ps).pid").cast("string")),
+    ).otherwise(
+        F.concat(F.lit("s:"), F.when(F.col("prefix").contains("/"), _section(F.col("prefix"))).otherwise(F.col("prefix")))
+    )
+    keyed_reqs = reqs.join(with_ids, ["campaign_id", "query"]).select(
+        "campaign_id", "query", "results_per_search", "prefix",
+        F.expr("transform(ps, x -> x.pid)").alias("pids"), anchor.alias("token"),
+    )
+
     bare = F.regexp_replace(F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://", ""), r"^www\.", "")
+    match = phrase_matcher(spark, phrases)
     docs = corpus.select(
         "url", bare.alias("bare_url"),
         F.expr(f"concat_ws(' ', {normalized('title')}, {normalized('content')}, {normalized('description')})")
         .alias("text"),
         (F.coalesce("likes", F.lit(0)) + F.coalesce("comments", F.lit(0))).alias("score"),
-    ).withColumn("section", _section(F.col("bare_url")))
-    # A request joins on the prefix's section ('site/section'), or on the site alone when the prefix
-    # has no path; each post offers both keys, so one equi-join covers both kinds of request.
-    reqs = reqs.withColumn("key", F.when(F.col("prefix").contains("/"), F.col("section")).otherwise(F.col("prefix")))
-    keyed = docs.withColumn("key", F.explode(F.array(F.col("section"), F.split("bare_url", "/")[0])))
+    ).withColumn("hit_ids", match(F.col("text")))
+    tokens = F.array_union(
+        F.transform("hit_ids", lambda i: F.concat(F.lit("p"), i.cast("string"))),
+        F.array(F.concat(F.lit("s:"), _section(F.col("bare_url"))), F.concat(F.lit("s:"), F.split("bare_url", "/")[0])),
+    )
+    post_tokens = docs.select("url", "bare_url", "score", "hit_ids", F.explode(tokens).alias("token"))
+
     matched = (
-        reqs.drop("section").join(keyed.drop("section"), "key")
+        post_tokens.join(keyed_reqs, "token")
         .filter(F.col("bare_url").startswith(F.col("prefix")))
-        .filter(F.expr("forall(phrases, p -> contains(text, p))"))
+        .filter(F.expr("forall(pids, p -> array_contains(hit_ids, p))"))
     )
     w = Window.partitionBy("campaign_id", "query").orderBy(F.desc("score"), F.asc("url"))
     return (
