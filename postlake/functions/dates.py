@@ -35,8 +35,16 @@ def _clock(s: Expr) -> Expr:
 
 
 def _local_time(s: Expr) -> Expr:
-    stamp = f"concat({_date(s)}, ' ', {_clock(s)}, '.', rpad({_part(s, 7)}, 6, '0'))"
-    return f"CAST(try_to_timestamp({stamp}, 'yyyy-MM-dd HH:mm:ss.SSSSSS') AS TIMESTAMP_NTZ)"
+    """The written wall-clock time as TIMESTAMP_NTZ (no session time zone involved); NULL if invalid."""
+    def num(i: int, default: str) -> str:
+        return f"try_cast({_or(s, i, default)} AS INT)"
+
+    seconds = f"try_cast(concat({_or(s, 6, '00')}, '.', rpad({_part(s, 7)}, 6, '0')) AS DECIMAL(8, 6))"
+    return (
+        f"(CASE WHEN {num(4, '00')} <= 23 AND {num(5, '00')} <= 59 AND {num(6, '00')} <= 59 THEN"
+        f" try_make_timestamp_ntz(try_cast({_part(s, 1)} AS INT), try_cast({_part(s, 2)} AS INT),"
+        f" try_cast({_part(s, 3)} AS INT), {num(4, '00')}, {num(5, '00')}, {seconds}) END)"
+    )
 
 
 def _offset_minutes(s: Expr) -> Expr:

@@ -31,7 +31,7 @@ class CampaignPlan:
     _memo: dict = field(default_factory=dict)
 
     # Intermediates whose lineage is cut: each is used by several later steps.
-    CUT = frozenset({"slug_arrays", "dash_requests", "dash_cands", "kw_cands:False", "cand_pages"})
+    CUT = frozenset({"slug_arrays", "dash_requests", "dash_cands", "kw_cands:False", "dash_pages", "cand_pages"})
 
     def _get(self, name: str, build):
         """Build an intermediate once and cut its lineage.
@@ -93,16 +93,22 @@ class CampaignPlan:
     def candidates(self) -> DataFrame:
         return self.dashboard_candidates.unionByName(self.keyword_candidates())
 
+    @property
+    def dashboard_pages(self) -> DataFrame:
+        """Dashboard candidates with the page_id of their latest fetch and whether it is usable."""
+        return self._get("dash_pages", lambda: DS.attach_pages(self.dashboard_candidates, self.pages))
+
     @property
     def candidate_pages(self) -> DataFrame:
-        return self._get("cand_pages", lambda: DS.attach_pages(self.candidates, self.pages))
+        return self._get("cand_pages", lambda: self.dashboard_pages.unionByName(
+            DS.attach_pages(self.keyword_candidates(), self.pages)))
 
     # posts -------------------------------------------------------------------------
     @property
     def parsed(self) -> DataFrame:
-        """Standard-profile posts of every page some candidate fetched, parsed once per page."""
+        """Standard-profile posts of every page a dashboard candidate fetched, parsed once per page."""
         def build():
-            needed = self.candidate_pages.filter("fetched").select("page_id").distinct()
+            needed = self.dashboard_pages.filter("fetched").select("page_id").distinct()
             return X.parse_posts(self.pages.join(needed, "page_id", "left_semi"))
 
         return self._get("parsed", build)
@@ -119,7 +125,7 @@ class CampaignPlan:
         keeps the candidate.  Adds company_ok and date_ok.
         """
         def build():
-            fetched = DS.attach_pages(self.dashboard_candidates, self.pages).filter("fetched")
+            fetched = self.dashboard_pages.filter("fetched")
             joined = (
                 fetched.select("campaign_id", F.col("url").alias("candidate_url"), "page_id")
                 .join(self.parsed.drop("fetched_url"), "page_id")
@@ -151,7 +157,7 @@ class CampaignPlan:
 
     def outcomes(self) -> DataFrame:
         """Each dashboard candidate's first outcome: fetch_failed, wrong_company, out_of_range or kept."""
-        cands = DS.attach_pages(self.dashboard_candidates, self.pages)
+        cands = self.dashboard_pages
         flags = self.posts.select("campaign_id", F.col("candidate_url").alias("url"), "company_ok", "date_ok")
         joined = cands.join(flags, ["campaign_id", "url"], "left")
         outcome = (

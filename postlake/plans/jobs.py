@@ -200,6 +200,22 @@ def monthly_engagement(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def author_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement of distinct posts (latest fetch per url) per normalized author, for ranking accounts.
+
+    Columns: author (normalized; '' when unknown), posts, likes, comments, engagement (zero-filled sums)
+    and avg_engagement (rounded to one decimal, ties to even).
+    """
+    latest = M.with_engagement(_latest_per_url(_filled(_posts(spark, root))))
+    return latest.groupBy(TX.normalize(F.col("author")).alias("author")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("posts"),
+        F.sum("likes").cast("bigint").alias("likes"),
+        F.sum("comments").cast("bigint").alias("comments"),
+        F.sum("engagement").cast("bigint").alias("engagement"),
+        M.rounded_mean("engagement").alias("avg_engagement"),
+    )
+
+
 def engagement_history(spark: SparkSession, root: str) -> DataFrame:
     """Each fetch of each url in fetch order, with its number and the change since the previous fetch."""
     posts = _filled(_posts(spark, root)).filter(F.col("url").isNotNull()).select(

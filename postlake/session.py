@@ -41,14 +41,13 @@ def build_session(master: str = "local[*]", app: str = "postlake", shuffle_parti
 
 
 def work_dir(spark: SparkSession) -> str:
-    """A fresh folder for this run under the cluster's shared checkpoint folder.
+    """A fresh folder for this run's side outputs in shared storage.
 
-    The folder comes from ``spark.checkpoint.dir`` (set by the cluster); jobs
-    write side tables and versions below it, never to machine-local space.
+    It lies under the cluster's checkpoint folder (``spark.checkpoint.dir``);
+    when none is set, under the session's warehouse folder.  Jobs never write
+    to machine-local temporary space.
     """
-    base = shared_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
+    base = shared_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/postlake-{uuid.uuid4().hex[:12]}"
 
 

@@ -329,3 +329,19 @@ def test_master_upsert_and_runs(spark, case, out_dir):
                 runs.append((c["campaign_id"], u, pid, p["url"] or u, p["title"], p["author"], p["likes"], p["comments"],
                              p["date_published"]))
     same([tuple(r) for r in jobs.keyword_run(spark, root, out=out_dir).collect()], runs)
+
+
+def test_author_engagement(spark, case):
+    root, o = case
+    latest = {}
+    for p in posts_of(o):
+        if p["url"] is not None:
+            key = (p["fetched_at"], p["page_id"])
+            if p["url"] not in latest or key > latest[p["url"]][0]:
+                latest[p["url"]] = (key, p)
+    groups = defaultdict(list)
+    for _, p in latest.values():
+        groups[CO.normalize(p["author"])].append(((p["likes"] or 0), (p["comments"] or 0)))
+    exp = [(a, len(v), sum(x for x, _ in v), sum(y for _, y in v), sum(x + y for x, y in v),
+            CO._rint(sum(x + y for x, y in v) / len(v) * 10) / 10) for a, v in groups.items()]
+    same([tuple(r) for r in jobs.author_engagement(spark, root).collect()], exp)
