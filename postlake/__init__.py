@@ -1,0 +1 @@
+"""postlake: social-post engagement analytics as Spark DataFrame jobs."""

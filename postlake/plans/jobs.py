@@ -22,10 +22,13 @@ from postlake.operators import master as MS
 from postlake.operators import metrics as M
 from postlake.operators import records as RC
 from postlake.operators import sequence as SQ
+from postlake.operators.search import search_corpus
 from postlake.plans.campaigns import CampaignPlan
+from postlake.plans.runs import ingest_folder, run_campaigns, run_keywords
 from postlake.session import work_dir
 from postlake.sources import sinks as SK
 from postlake.sources import tables as T
+from postlake.streaming.ingest import ingest_page_stream, parse_page_stream
 
 SITE = "social.example.com"
 
@@ -330,8 +333,6 @@ def company_engagement_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_search(spark: SparkSession, root: str) -> DataFrame:
     """Answer campaign requests from the parsed corpus instead of a web search."""
-    from postlake.operators.search import search_corpus
-
     p = _plan(spark, root)
     corpus = _latest_per_url(_filled(_posts(spark, root)))
     requests = p.dashboard_requests.join(p.campaigns.select("campaign_id", "results_per_search"), "campaign_id")
@@ -408,32 +409,22 @@ def saved_record_import(spark: SparkSession, root: str, out: str | None = None)
 # -- runs ---------------------------------------------------------------------------------------
 
 def keyword_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    from postlake.plans.runs import run_keywords
-
     return run_keywords(spark, root, _out(spark, out))
 
 
 def folder_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    from postlake.plans.runs import ingest_folder
-
     return ingest_folder(spark, root, _out(spark, out))
 
 
 def campaign_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    from postlake.plans.runs import run_campaigns
-
     return run_campaigns(spark, root, _out(spark, out))
 
 
 def page_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    from postlake.streaming.ingest import ingest_page_stream
-
     base = _out(spark, out)
     return ingest_page_stream(spark, T.table_path(root, "crawled_pages"), T.table_path(root, "master_posts"), base)
 
 
 def stream_post_parse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    from postlake.streaming.ingest import parse_page_stream
-
     return parse_page_stream(spark, T.table_path(root, "crawled_pages"), _out(spark, out))
 
