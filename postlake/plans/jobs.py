@@ -73,22 +73,27 @@ def posting_selection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_text_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Content, title and description of each usable page's post (posting first, then meta tags and the page title)."""
     return _posts(spark, root).select("page_id", "content", "title", "description")
 
 
 def post_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Author of each usable page's post, from the posting's author, creator or publisher of any shape."""
     return _posts(spark, root).select("page_id", "author")
 
 
 def publish_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Raw publish date of each usable page's posting and its rewritten ISO form (unchanged when it does not parse)."""
     return _posts(spark, root).select("page_id", "raw_date", "date_published")
 
 
 def shared_content_urls(spark: SparkSession, root: str) -> DataFrame:
+    """URL of the content a post shares, for pages whose posting has a shared object with a URL."""
     return _posts(spark, root).filter(F.col("shared_url").isNotNull()).select("page_id", "shared_url")
 
 
 def post_images(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered, distinct image URLs of each usable page's post."""
     return _posts(spark, root).select("page_id", "images")
 
 
@@ -100,6 +105,7 @@ def interaction_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repost_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Repost count of each usable page from the posting's share counters."""
     return _posts(spark, root).select("page_id", F.col("counter_reposts").alias("reposts"))
 
 
@@ -112,11 +118,13 @@ def counter_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def meta_fallback_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Head fallbacks of each usable page: og title, description, url and image, canonical link, page title."""
     docs = X.scan(X.usable(T.crawled_pages(spark, root)), keep=("page_id",))
     return docs.select("page_id", *[F.expr(e).alias(k) for k, e in X.head_fields().items()])
 
 
 def page_meta_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Every meta tag of each usable page with its property, name and content, in document order."""
     docs = X.scan(X.usable(T.crawled_pages(spark, root)), keep=("page_id",))
     return docs.select("page_id", F.posexplode("doc.metas").alias("pos", "m")).select(
         "page_id", F.col("pos").cast("int"), "m.property", "m.name", "m.content"
@@ -124,33 +132,40 @@ def page_meta_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Visible text of each usable page: text nodes outside scripts, styles, templates and comments, joined by spaces."""
     docs = X.scan(X.usable(T.crawled_pages(spark, root)), keep=("page_id",))
     return docs.select("page_id", F.col("doc.text").alias("text"))
 
 
 def text_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Like and comment counts read from each usable page's visible text."""
     return _posts(spark, root).select("page_id", "text_likes", "text_comments")
 
 
 def parse_posts_standard(spark: SparkSession, root: str, count_reposts: bool = False) -> DataFrame:
+    """One typed post record per usable page under the standard rules."""
     return _posts(spark, root, count_reposts=count_reposts).select(*X.POST_COLUMNS)
 
 
 def parse_posts_extended(spark: SparkSession, root: str) -> DataFrame:
+    """One typed post record per usable page under the folder run's extended rules."""
     return _posts(spark, root, profile="extended").select(*X.POST_COLUMNS)
 
 
 def parse_posts_minimal(spark: SparkSession, root: str) -> DataFrame:
+    """One post per usable page under the dashboard's minimal fallback rules."""
     return _posts(spark, root, profile="minimal").select(
         "page_id", "url", "title", "content", "date_published", "likes", "comments", "reposts"
     )
 
 
 def utc_publish_times(spark: SparkSession, root: str) -> DataFrame:
+    """Publish time of each usable page's post in UTC, NULL when the date does not parse."""
     return _posts(spark, root).select("page_id", F.expr(D.utc_time("date_published")).alias("published_utc"))
 
 
 def post_engagement(spark: SparkSession, root: str, count_reposts: bool = False) -> DataFrame:
+    """Zero-filled likes, comments and reposts of each usable page's post, and their sum."""
     return M.with_engagement(_posts(spark, root, count_reposts=count_reposts), count_reposts).select(
         "page_id", "likes", "comments", "reposts", "engagement"
     )
@@ -176,10 +191,12 @@ def parse_quarantine(spark: SparkSession, root: str, out: str | None = None) ->
 # -- engagement -----------------------------------------------------------------------
 
 def engagement_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Post count and totals of zero-filled likes, comments and reposts over all usable pages."""
     return M.engagement_totals(M.with_engagement(_posts(spark, root)))
 
 
 def engagement_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Rounded mean likes, comments and engagement per usable page."""
     return M.engagement_averages(M.with_engagement(_posts(spark, root)))
 
 
@@ -235,6 +252,7 @@ def engagement_history(spark: SparkSession, root: str) -> DataFrame:
 # -- search and campaigns ----------------------------------------------------------------
 
 def campaign_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Each campaign's term lists split into one row per trimmed, non-blank term, in input order."""
     return DS.campaign_terms(T.campaigns(spark, root))
 
 
@@ -246,14 +264,17 @@ def search_result_links(spark: SparkSession, root: str, out: str | None = None)
 
 
 def site_urls(spark: SparkSession, root: str, site: str = SITE) -> DataFrame:
+    """Search result links that mention the site anywhere in the URL."""
     return DS.filter_site_urls(DS.result_links(T.search_responses(spark, root)), site).select("response_id", "rank", "url")
 
 
 def post_urls(spark: SparkSession, root: str, site: str = SITE) -> DataFrame:
+    """Search result links that look like post URLs of the site."""
     return DS.filter_post_urls(DS.result_links(T.search_responses(spark, root)), site).select("response_id", "rank", "url")
 
 
 def company_slug_from_url(spark: SparkSession, root: str) -> DataFrame:
+    """Company slug of each distinct result URL: the segment after 'company', else the last segment."""
     return DS.slugs_from_urls(DS.result_links(T.search_responses(spark, root)))
 
 
@@ -266,48 +287,59 @@ def approx_link_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_hits_per_search(spark: SparkSession, root: str) -> DataFrame:
+    """First N links of the latest stored response of every campaign request, N per campaign."""
     p = _plan(spark, root)
     return DS.top_hits(p.all_requests, p.latest, p.campaigns)
 
 
 def event_search_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Search requests of event-mode campaigns, distinct in first-seen order."""
     return _plan(spark, root).requests(DS.EVENT_MODE)
 
 
 def company_search_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Search requests of company-mode campaigns, distinct in first-seen order."""
     return _plan(spark, root).requests(DS.COMPANY_MODE)
 
 
 def company_slug_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate company slugs per filter name of company-only campaigns, from stored company lookups."""
     return _plan(spark, root).discovered.select("campaign_id", "name", "pos", "slug")
 
 
 def company_slug_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Each campaign's resolved slugs: given slugs, then discovered slugs of names no given slug contains."""
     return _plan(spark, root).resolved
 
 
 def company_slug_resolution_sequential(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved slugs when names are visited in order and skipped against every slug so far."""
     p = _plan(spark, root)
     return DS.resolve_company_slugs_sequential(p.campaigns, p.discovered)
 
 
 def keyword_candidate_urls(spark: SparkSession, root: str, top_up: bool = False) -> DataFrame:
+    """Distinct candidate post URLs of keyword runs, optionally topped up from feed results."""
     return _plan(spark, root).keyword_candidates(top_up)
 
 
 def campaign_candidate_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct candidate URLs of dashboard campaigns: site hits of their requests, or the pasted list."""
     return _plan(spark, root).dashboard_candidates
 
 
 def candidate_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Latest stored fetch of every campaign candidate URL and whether it is usable."""
     return _plan(spark, root).candidate_pages
 
 
 def company_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched campaign posts that look authored by the campaign's companies."""
     return _plan(spark, root).company_posts()
 
 
 def date_window_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched campaign posts whose local publish date lies in the campaign's bounds (undated kept)."""
     return _plan(spark, root).date_window_posts()
 
 
@@ -320,14 +352,17 @@ def post_report(spark: SparkSession, root: str, preview: bool = False, out: str
 
 
 def page_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """First outcome of every dashboard candidate: fetch_failed, wrong_company, out_of_range or kept."""
     return _plan(spark, root).outcomes()
 
 
 def run_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign: requests built, distinct candidates, candidates fetched and posts kept."""
     return _plan(spark, root).run_counts()
 
 
 def company_engagement_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per company-only campaign and filter name: KPIs of the date-window posts that name alone matches."""
     return _plan(spark, root).company_comparison()
 
 
@@ -342,6 +377,7 @@ def corpus_search(spark: SparkSession, root: str) -> DataFrame:
 # -- master table ---------------------------------------------------------------------------
 
 def master_rows(spark: SparkSession, root: str, shape: str = "keyword") -> DataFrame:
+    """Parsed posts of usable pages projected to one of the master row shapes."""
     return MS.master_rows(_filled(_posts(spark, root)), shape, keep=("page_id",))
 
 
@@ -363,10 +399,12 @@ def master_load(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 
 def master_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Master URLs stored more than once, with the number of copies and whether they are identical."""
     return MS.key_audit(T.read_master(spark, T.table_path(root, "master_posts")))
 
 
 def html_file_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The folder's HTML files (name ends in .html, any case), decoded as UTF-8 with invalid bytes dropped."""
     return RC.decoded_html_files(T.crawled_pages(spark, root))
 
 
@@ -409,22 +447,27 @@ def saved_record_import(spark: SparkSession, root: str, out: str | None = None)
 # -- runs ---------------------------------------------------------------------------------------
 
 def keyword_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Keyword runs end to end; returns the run's records and writes archives, records, run JSON and a master version."""
     return run_keywords(spark, root, _out(spark, out))
 
 
 def folder_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Folder run end to end; returns the updated master and writes records, run JSON and a master version."""
     return ingest_folder(spark, root, _out(spark, out))
 
 
 def campaign_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Dashboard campaigns end to end; returns KPIs per campaign and writes reports, JSON sets and a master version."""
     return run_campaigns(spark, root, _out(spark, out))
 
 
 def page_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Streams stored pages into the master by URL, restart-safe; returns the master after catching up."""
     base = _out(spark, out)
     return ingest_page_stream(spark, T.table_path(root, "crawled_pages"), T.table_path(root, "master_posts"), base)
 
 
 def stream_post_parse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Streams stored pages into an append-only posts table, exactly once per page; returns the table."""
     return parse_page_stream(spark, T.table_path(root, "crawled_pages"), _out(spark, out))
 

@@ -40,7 +40,7 @@ def page_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     reader = spark.readStream.schema(T.CRAWLED_PAGES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if source.endswith(".parquet") and not SK.committed_versions(spark, source) and _is_file(spark, source):
+    if _is_file(spark, source):
         reader = reader.option("pathGlobFilter", posixpath.basename(source))
         source = posixpath.dirname(source)
     return reader.parquet(source)

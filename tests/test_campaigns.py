@@ -73,3 +73,20 @@ def test_request_expansion_counts(spark):
     slugs = spark.createDataFrame([(1, ["acme-1"]), (2, ["acme-1"])], "campaign_id long, slugs array<string>")
     assert DS.search_requests(campaigns, slugs, CO.EVENT).count() == 12
     assert DS.search_requests(campaigns, slugs, CO.COMPANY).count() == 13
+
+
+def test_keyword_top_up(spark, case):
+    root, o = case
+    markers = ("/posts/", "/feed/update/", "/activity:", "/activity/")
+    exp = set()
+    for c in o.campaigns:
+        if c["mode"] != CO.KEYWORD:
+            continue
+        n = c["results_per_search"]
+        for k in dict.fromkeys(CO.terms(c)["event"]):
+            links = [u for _, u in o.hits(f'site:{c["site"]}/posts "{k}"', n)]
+            if len(links) < n:
+                feed = f'site:{c["site"]}/feed/update "{k}"'
+                links += [u for _, u in (o.latest[feed][1] if feed in o.latest else [])][: n - len(links)]
+            exp |= {(c["campaign_id"], u) for u in links if c["site"] in u and any(m in u for m in markers)}
+    same([(r.campaign_id, r.url) for r in jobs.keyword_candidate_urls(spark, root, top_up=True).collect()], exp)
