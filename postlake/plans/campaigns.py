@@ -31,7 +31,7 @@ class CampaignPlan:
     _memo: dict = field(default_factory=dict)
 
     # Intermediates whose lineage is cut: each is used by several later steps.
-    CUT = frozenset({"slug_arrays", "dash_requests", "dash_cands", "kw_cands:False", "dash_pages", "cand_pages"})
+    CUT = frozenset({"slug_arrays", "dash_cands", "dash_pages"})
 
     def _get(self, name: str, build):
         """Build an intermediate once and cut its lineage.
