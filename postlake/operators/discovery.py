@@ -416,7 +416,7 @@ def attach_pages(candidates: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB, tables registered as views by name) --------------------------
+# -- the same results stated in SQL (DuckDB, tables registered as views by name) ---------
 
 CAMPAIGN_TERMS_SQL = r"""
 WITH lists AS (

@@ -9,6 +9,8 @@ MERGE, so upserts compute the next version and write it whole.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,8 +28,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[int]:
-    """Version numbers under ``base`` whose write completed."""
+def _version_dirs(spark: SparkSession, base: str) -> list[tuple[int, str, bool]]:
+    """(version, path, committed) for every version folder under ``base``."""
     fs, hpath = _fs(spark, base)
     if not fs.exists(hpath):
         return []
@@ -35,19 +37,22 @@ def committed_versions(spark: SparkSession, base: str) -> list[int]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(VERSION_PREFIX):
+            number = name[len(VERSION_PREFIX):].split("-", 1)[0]
+            if not number.isdigit():
+                continue
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[len(VERSION_PREFIX):]))
+            out.append((int(number), status.getPath().toString(), bool(fs.exists(marker))))
     return sorted(out)
 
 
-def version_path(base: str, version: int) -> str:
-    return f"{base.rstrip('/')}/{VERSION_PREFIX}{version:012d}"
+def committed_versions(spark: SparkSession, base: str) -> list[int]:
+    """Version numbers under ``base`` whose write completed."""
+    return sorted({v for v, _, ok in _version_dirs(spark, base) if ok})
 
 
 def current_version_path(spark: SparkSession, base: str) -> str | None:
-    versions = committed_versions(spark, base)
-    return version_path(base, versions[-1]) if versions else None
+    committed = [(v, p) for v, p, ok in _version_dirs(spark, base) if ok]
+    return max(committed)[1] if committed else None
 
 
 def read_current(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
@@ -58,20 +63,40 @@ def read_current(spark: SparkSession, base: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def write_version(df: DataFrame, base: str, version: int | None = None) -> str:
+def read_all_versions(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
+    """Rows of every committed version (for append-only tables with one version per batch)."""
+    paths = sorted({p for v, p, ok in _version_dirs(spark, base) if ok})
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _fresh(path: str) -> str:
+    return f"{path.rstrip('/')}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, base: str, version: int | None = None, fmt: str = "parquet",
+                  partition_by: str | None = None, **options) -> str:
     """Write ``df`` as a new complete version and return its path.
 
-    With an explicit ``version`` that is already committed the write is
-    skipped, so replaying the same step changes nothing.
+    Every write goes to a new folder, so nothing stored is ever overwritten
+    or deleted; readers take the highest committed version.  With an explicit
+    ``version`` that is already committed the write is skipped, so replaying
+    the same step changes nothing.
     """
     spark = df.sparkSession
-    versions = committed_versions(spark, base)
+    dirs = _version_dirs(spark, base)
     if version is None:
-        version = (versions[-1] + 1) if versions else 0
-    path = version_path(base, version)
-    if version in versions:
-        return path
-    df.write.mode("overwrite").parquet(path)
+        version = (max(v for v, _, _ in dirs) + 1) if dirs else 0
+    elif any(v == version and ok for v, _, ok in dirs):
+        return [p for v, p, ok in dirs if v == version and ok][0]
+    path = _fresh(f"{base.rstrip('/')}/{VERSION_PREFIX}{version:012d}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.format(fmt).save(path)
     return path
 
 
@@ -83,21 +108,18 @@ def write_keyed(df: DataFrame, base: str, key: str, schema: StructType) -> str:
     return write_version(merged, base)
 
 
-def write_json_set(df: DataFrame, path: str) -> str:
-    """Write a run's records as one JSON set, replacing the previous run's set."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-    return path
+def write_json_set(df: DataFrame, base: str, partition_by: str | None = None) -> str:
+    """Write a run's records as one JSON set; the newest set replaces the previous run's for readers."""
+    return write_version(df, base, fmt="json", partition_by=partition_by, ignoreNullFields="false")
 
 
-def write_csv_report(df: DataFrame, path: str) -> str:
-    """Export a report as CSV with a header row and every field quoted."""
-    (df.write.mode("overwrite").option("header", "true").option("quoteAll", "true")
-     .option("escape", '"').csv(path))
-    return path
+def write_csv_report(df: DataFrame, base: str, partition_by: str | None = None) -> str:
+    """Export a report as CSV with a header row and every field quoted (a new version per export)."""
+    return write_version(df, base, fmt="csv", partition_by=partition_by, header="true", quoteAll="true", escape='"')
 
 
 def write_table(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
+    """Write ``df`` as Parquet to a new folder next to ``path`` (a unique suffix is added) and return it."""
+    target = _fresh(path)
+    df.write.mode("errorifexists").parquet(target)
+    return target

@@ -66,16 +66,13 @@ def parse_page_stream(spark: SparkSession, source: str, out: str, files_per_batc
     posts_base = f"{out}/stream_posts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        path = SK.version_path(posts_base, batch_id)
         if batch_id in SK.committed_versions(batch.sparkSession, posts_base):
             return
-        posts = X.parse_posts(X.usable(batch)).select(*X.POST_COLUMNS)
-        posts.write.mode("overwrite").parquet(path)
+        SK.write_version(X.parse_posts(X.usable(batch)).select(*X.POST_COLUMNS), posts_base, batch_id)
 
     _run(page_stream(spark, source, files_per_batch), handle, f"{out}/stream_posts_checkpoint")
-    if not SK.committed_versions(spark, posts_base):
-        return X.parse_posts(X.usable(spark.createDataFrame([], T.CRAWLED_PAGES))).select(*X.POST_COLUMNS)
-    return spark.read.option("basePath", posts_base).parquet(f"{posts_base}/{SK.VERSION_PREFIX}*").drop("version")
+    schema = X.parse_posts(X.usable(spark.createDataFrame([], T.CRAWLED_PAGES))).select(*X.POST_COLUMNS).schema
+    return SK.read_all_versions(spark, posts_base, schema)
 
 
 def _initial_state(spark: SparkSession, master_path: str) -> DataFrame:
