@@ -4,8 +4,11 @@ Master rows below are made up for the tests.
 """
 
 import json
+import os
 from datetime import datetime
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
@@ -94,3 +97,12 @@ def test_key_audit_and_checks(spark):
 
 def test_missing_master_reads_empty(spark, out_dir):
     assert T.read_master(spark, f"{out_dir}/no-master.parquet").count() == 0
+
+
+def test_corrupt_master_fails(spark, out_dir):
+    path = os.path.join(out_dir, "master.parquet")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.parquet"), "w") as f:
+        f.write("not parquet")  # made-up broken file for the test
+    with pytest.raises(Exception):
+        T.read_master(spark, path).collect()

@@ -44,3 +44,12 @@ def test_stream_master_equals_batch_upsert(spark, small_root, out_dir):
     incoming = MS.master_rows(posts, "keyword", keep=("fetched_at", "page_id"))
     batch = MS.upsert(T.read_master(spark, master_path), incoming, "keyword")
     assert rows(streamed) == rows(batch)
+
+
+def test_restart_without_new_pages_changes_nothing(spark, small_root, out_dir):
+    folder = os.path.join(out_dir, "landing")
+    land(spark, small_root, folder, [1, 2, 3, 4])
+    master_path = T.table_path(small_root, "master_posts")
+    first = rows(ingest_page_stream(spark, f"{folder}/part=*", master_path, out_dir, files_per_batch=2))
+    again = rows(ingest_page_stream(spark, f"{folder}/part=*", master_path, out_dir, files_per_batch=2))
+    assert again == first
