@@ -236,6 +236,26 @@ def author_engagement(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def post_url_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches of one post under different URLs, grouped by the post's activity id.
+
+    The activity id is the run of digits after 'activity-' or 'activity:' in the fetched URL (so the
+    canonical URL, tracking variants, feed URNs and http/https forms of one post meet).  Columns:
+    activity_id, variants (distinct fetched URLs), fetches, latest_page_id (greatest (fetched_at,
+    page_id)).  Fetches without an activity id are left out.  Both aggregates combine on the map
+    side, so a post fetched very often does not gather in one task.
+    """
+    pages = T.crawled_pages(spark, root).select("page_id", "fetched_url", "fetched_at")
+    keyed = pages.withColumn("activity_id", F.regexp_extract("fetched_url", r"activity[-:]([0-9]+)", 1)).filter(
+        F.col("activity_id") != ""
+    )
+    return keyed.groupBy("activity_id").agg(
+        F.count_distinct("fetched_url").cast("bigint").alias("variants"),
+        F.count(F.lit(1)).cast("bigint").alias("fetches"),
+        F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("latest_page_id"),
+    )
+
+
 def engagement_history(spark: SparkSession, root: str) -> DataFrame:
     """Each fetch of each url in fetch order, with its number and the change since the previous fetch."""
     posts = _filled(_posts(spark, root)).filter(F.col("url").isNotNull()).select(

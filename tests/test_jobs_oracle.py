@@ -345,3 +345,15 @@ def test_author_engagement(spark, case):
     exp = [(a, len(v), sum(x for x, _ in v), sum(y for _, y in v), sum(x + y for x, y in v),
             CO._rint(sum(x + y for x, y in v) / len(v) * 10) / 10) for a, v in groups.items()]
     same([tuple(r) for r in jobs.author_engagement(spark, root).collect()], exp)
+
+
+def test_post_url_variants(spark, case):
+    root, o = case
+    groups = defaultdict(list)
+    for p in o.pages:
+        m = re.search(r"activity[-:]([0-9]+)", p["fetched_url"] or "")
+        if m:
+            groups[m.group(1)].append(p)
+    exp = [(a, len({p["fetched_url"] for p in ps}), len(ps),
+            max(ps, key=lambda p: (p["fetched_at"], p["page_id"]))["page_id"]) for a, ps in groups.items()]
+    same([tuple(r) for r in jobs.post_url_variants(spark, root).collect()], exp)
