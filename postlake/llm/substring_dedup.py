@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.llm.storage import shuffle_partitions
-from postlake.llm.words import Words, find_words, slices, window_hashes, window_starts, word_hashes
+from postlake.llm.words import Words, find_words, joined_words, slices, window_hashes, window_starts, word_hashes
 
 WINDOW_WORDS = 35
 
@@ -81,18 +81,6 @@ def _covered(words: Words, starts: np.ndarray, window: int) -> np.ndarray:
     return np.cumsum(steps)[:-1] > 0
 
 
-def _kept_texts(words: Words, gone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of the kept words, each followed by one space, and each row's bounds in them."""
-    keep = ~gone
-    starts, sizes = words.starts[keep], (words.ends - words.starts)[keep] + 1
-    ends = np.cumsum(sizes)
-    source = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
-    out = np.append(words.data, np.uint8(0))[source]
-    out[ends - 1] = 0x20
-    kept_before = np.concatenate(([0], np.cumsum(keep)))[words.first]
-    return out, np.concatenate(([0], ends))[kept_before]
-
-
 def _marked(window: int):
     """Each chunk's documents without the words that its answers mark."""
 
@@ -116,7 +104,7 @@ def _marked(window: int):
 
 
 def _result(doc_ids: pa.ChunkedArray, words: Words, gone: np.ndarray) -> pa.Table:
-    text, bounds = _kept_texts(words, gone)
+    text, _, bounds = joined_words(words, ~gone)
     before = np.concatenate(([0], np.cumsum(gone)))[words.first]
     opens, closes = gone.copy(), gone.copy()
     inner = words.first[(words.first > 0) & (words.first < len(gone))]

@@ -113,3 +113,19 @@ def window_starts(words: Words, length: int) -> np.ndarray:
 def window_hashes(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Karp-Rabin hashes of the windows of ``length`` words that start at ``starts``."""
     return _range_hashes(hashes, starts, starts + length)
+
+
+def joined_words(words: Words, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of the kept words, each followed by one space; each kept word's end (before its space); row bounds.
+
+    Row i has the bytes ``bounds[i]:bounds[i + 1]``, its last space included.
+    """
+    starts, sizes, before = words.starts, words.ends - words.starts + 1, words.first
+    if keep is not None:
+        starts, sizes = starts[keep], sizes[keep]
+        before = np.concatenate(([0], np.cumsum(keep)))[words.first]
+    ends = np.cumsum(sizes)
+    source = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
+    out = np.append(words.data, np.uint8(0))[source]
+    out[ends - 1] = 0x20
+    return out, ends - 1, np.concatenate(([0], ends))[before]
