@@ -1,30 +1,33 @@
 """Byte-pair encoding and decoding with a vocabulary file of the tokenizers library.
 
-Supports vocabularies that normalise text with NFC, white space to spaces and
-lower case, split it by a pattern, spell bytes as printable characters, end
-words with a suffix, and have no decoder (tokens are joined by spaces).
+For vocabularies that spell bytes as printable characters, end words with a
+suffix, let no token cross white space and have no decoder (tokens are joined
+by spaces).  The library normalises text and splits it into words, so both
+follow the file; the merges are done here.
 
 A short word is encoded on a contiguous rank array: the parts of the word and
 the rank of each neighbouring pair lie in two lists; the lowest rank is found by
 a scan, its boundary deleted, and the two ranks next to it looked up anew.
-Words repeat, so each task keeps the results of the words it met in a cache of
-bounded size.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
-import unicodedata
+import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
-import regex
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+from tokenizers import Tokenizer
+
+from postlake.llm.pieces import PieceEncoder, id_lists, small_batches, tokenizer_path
 
-CACHE_WORDS = 400_000
+TOKENIZER = "word_bpe_49k.json"
 SHORT_WORD = 256
 NO_RANK = 1 << 60
 
@@ -42,23 +45,21 @@ class BytePairs:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        steps = [(s["type"], s.get("pattern"), s.get("content")) for s in spec["normalizer"]["normalizers"]]
-        if steps != [("NFC", None, None), ("Replace", {"Regex": r"\s+"}, " "), ("Lowercase", None, None)] or spec["decoder"]:
-            raise ValueError("unsupported tokenizer file: other normalizer or decoder")
-        model, split = spec["model"], spec["pre_tokenizer"]["pretokenizers"][0]
+        library = Tokenizer.from_str(definition)
+        self.normalize, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+        model = spec["model"]
         ids, end = model["vocab"], model["end_of_word_suffix"]
-        self.pattern = regex.compile(split["pattern"]["Regex"])
         self.pairs = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(model["merges"])}
         spelled = byte_characters()
-        self.inner = [ids[c] for c in spelled]
-        self.last = [ids[c + end] for c in spelled]
+        self.inner = {c: ids[c] for c in spelled}
+        self.last = {c: ids[c + end] for c in spelled}
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
+        self.special = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.tokens = {i: t for t, i in ids.items()} | {i: t for t, i in self.added.items()}
 
-    def encode_word(self, word: bytes) -> list[int]:
-        """The ids of one word, split no further."""
-        parts = [self.inner[b] for b in word[:-1]] + [self.last[word[-1]]]
+    def encode_word(self, word: str) -> list[int]:
+        """The ids of one word, given as the characters that spell its bytes."""
+        parts = [self.inner[c] for c in word[:-1]] + [self.last[word[-1]]]
         return self._merge_short(parts) if len(parts) <= SHORT_WORD else self._merge_long(parts)
 
     def _merge_short(self, parts: list[int]) -> list[int]:
@@ -102,9 +103,8 @@ class BytePairs:
             if piece in self.added:
                 out.append(self.added[piece])
             elif piece:
-                plain = "".join(c.lower() for c in unicodedata.normalize("NFC", piece))
-                for word in self.pattern.findall(plain):
-                    out += self.encode_word(word.encode())
+                for word, _ in self.split(self.normalize(piece)):
+                    out += self.encode_word(word)
         return out
 
     def decode(self, ids: list[int]) -> str:
@@ -112,36 +112,55 @@ class BytePairs:
         return " ".join(self.tokens[i] for i in ids)
 
 
-class _Encoded(dict):
-    """Encodings by white-space-separated piece of text; forgets all when full, so its size is bounded."""
-
-    def __init__(self, tokenizer: BytePairs):
-        super().__init__()
-        self.tokenizer = tokenizer
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> PieceEncoder:
+    """The worker process's encoder, kept for its later tasks."""
+    vocabulary = BytePairs(definition)
+    return PieceEncoder(lambda pieces: [array("i", vocabulary.encode(p.decode())).tobytes() for p in pieces])
 
-    def __missing__(self, piece: bytes) -> list[int]:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        self[piece] = found = self.tokenizer.encode(piece.decode())
-        return found
 
+def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """(doc_id, ids) of every row: the token ids of its whole text, without added special tokens.
 
-def with_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``docs`` as (doc_id, ids): the token ids of each whole text, without added special tokens.
-
-    No token crosses white space, so texts are encoded piece by piece.  NULL and
-    texts of white space have no ids; repeated rows are each encoded, and a NULL
-    id stays NULL.
+    NULL, empty and blank texts have no ids.  Repeated rows are each encoded, a
+    NULL id stays NULL, and other columns are left out.
     """
-    definition = _shared_definition(docs.sparkSession, tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Encoded(BytePairs(definition.value))
-        for batch in batches:
-            for at in range(0, len(batch), 100):
-                rows = batch.slice(at, 100)
-                ids = [[i for piece in map(known.__getitem__, (text or "").encode().split()) for i in piece]
-                       for text in rows.column(1).to_pylist()]
-                yield pa.record_batch([rows.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+        for rows in small_batches(batches):
+            ids = _encoder(definition.value).encode(rows.column(1).to_pylist())
+            yield pa.record_batch([rows.column(0), id_lists(ids)], names=["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+
+
+def decode_documents(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``tokens`` with the column ``ids`` replaced by ``text``, special tokens included; NULL ids give empty text."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = tokens.sparkSession.sparkContext.broadcast(file.read())
+    others = [c for c in tokens.columns if c not in ("ids", "text")]
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = BytePairs(definition.value)
+        for rows in small_batches(batches):
+            texts = [names.decode(ids or []) for ids in rows.column(len(others)).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(texts, pa.string())], names=[*others, "text"])
+
+    kept = tokens.select(*others, "ids")
+    return kept.mapInArrow(decode, StructType([*kept.schema.fields[:-1], StructField("text", StringType())]))
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of each stored document's tokens, and a digest of the text they decode to."""
+    path = tokenizer_path(TOKENIZER)
+    tokens = encode_documents(spark.read.parquet(f"{root}/documents.parquet"), path)
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    digests = tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), "ids")
+    return decode_documents(digests, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def tokenized(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """(doc_id, n_tokens, ids) of every row of ``docs``."""
+    return encode_documents(docs, tokenizer_path(TOKENIZER)).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
