@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions import text as TX
 from postlake.functions import variant as V
+from postlake.operators.markup import single_json
 from postlake.functions.variant import lam
 
 # Term lists of a campaign: (column, kind, separator).
@@ -69,7 +70,7 @@ def campaign_terms(campaigns: DataFrame) -> DataFrame:
 
 def decoded_responses(responses: DataFrame) -> DataFrame:
     """Responses with ``doc`` (the body as VARIANT), ``valid`` and a quarantine ``reason``."""
-    doc = F.try_parse_json("body")
+    doc = F.try_parse_json(single_json("body"))
     return (
         responses.withColumn("doc", doc)
         .withColumn("valid", F.expr(V.is_object("doc")))

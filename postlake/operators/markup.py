@@ -27,7 +27,8 @@ from html.parser import HTMLParser
 import pyarrow as pa
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -91,8 +92,8 @@ _ARROW_DOC = pa.struct(
     ]
 )
 
-# A '}' followed by optional white space and '{': where concatenated objects meet.
-_OBJECT_SEAM = re.compile(r"\}\s*\{")
+# The place between '}' and '{', white space included: where concatenated objects meet.
+_OBJECT_SEAM = re.compile(r"(?<=\})\s*(?=\{)")
 
 
 class _PageScanner(HTMLParser):
@@ -231,11 +232,36 @@ def _clean(value):
     return value
 
 
-def _dumps(value) -> str:
+def _dumps(value) -> str | None:
+    """Clean JSON text of a decoded value, or None when it is nested too deeply to be written.
+
+    Half of a surrogate pair, as text cut inside an emoji leaves it, becomes U+FFFD.
+    """
+    try:
+        try:
+            text = json.dumps(value, ensure_ascii=False, allow_nan=False)
+        except ValueError:
+            text = json.dumps(_clean(value), ensure_ascii=False)
+    except RecursionError:
+        return None
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
+def _decoded(text: str) -> list:
+    """The one JSON value that ``text`` holds, in a list; an empty list when it holds none."""
     try:
-        return json.dumps(value, ensure_ascii=False, allow_nan=False)
-    except ValueError:
-        return json.dumps(_clean(value), ensure_ascii=False)
+        return [json.loads(text)]
+    except (ValueError, RecursionError):
+        return []
+
+
+def _single_json(texts: pa.Array) -> pa.Array:
+    return pa.array([_dumps(value[0]) if (value := _decoded(text or "")) else None for text in texts.to_pylist()], pa.string())
+
+
+def single_json(text: Column | str) -> Column:
+    """``text`` as clean JSON when it is exactly one JSON value, else NULL."""
+    return F.arrow_udf(_single_json, "string")(text)
 
 
 def _kind(value) -> str:
@@ -264,34 +290,18 @@ def decode_scripts(scripts: list[str]) -> tuple[list[dict], list[str], bool]:
     whole_objects: list[str] = []
     bad = False
     for raw in scripts:
-        try:
-            whole = json.loads(raw)
-        except (ValueError, RecursionError):
-            pass
-        else:
-            if isinstance(whole, dict):
-                whole_objects.append(_dumps(whole))
-        text = raw.strip()
-        if not text:
+        whole_objects += [text for whole in _decoded(raw) if isinstance(whole, dict) and (text := _dumps(whole)) is not None]
+        script = raw.strip()
+        if not script:
             continue
-        try:
-            parsed = json.loads(text)
-        except (ValueError, RecursionError):
+        found = _decoded(script)
+        if found and isinstance(found[0], list):
+            found = found[0]
+        elif not found:
             bad = True
-            pieces = _OBJECT_SEAM.split(text)
-            if len(pieces) > 1:
-                last = len(pieces) - 1
-                for i, piece in enumerate(pieces):
-                    candidate = piece + "}" if i == 0 else "{" + piece if i == last else "{" + piece + "}"
-                    try:
-                        recovered = json.loads(candidate)
-                    except (ValueError, RecursionError):
-                        continue
-                    values.append({"kind": _kind(recovered), "json": _dumps(recovered)})
-            continue
-        items = parsed if isinstance(parsed, list) else [parsed]
-        for item in items:
-            values.append({"kind": _kind(item), "json": _dumps(item)})
+            parts = _OBJECT_SEAM.split(script)
+            found = [value for part in parts for value in _decoded(part)] if len(parts) > 1 else []
+        values += [{"kind": _kind(value), "json": text} for value in found if (text := _dumps(value)) is not None]
     return values, whole_objects, bad
 
 

@@ -107,11 +107,11 @@ class CampaignPlan:
     @property
     def parsed(self) -> DataFrame:
         """Standard-profile posts of every page a dashboard candidate fetched, parsed once per page."""
-        def build():
-            needed = self.dashboard_pages.filter("fetched").select("page_id").distinct()
-            return X.parse_posts(self.pages.join(needed, "page_id", "left_semi"))
+        return self._get("parsed", lambda: self._parsed(self.dashboard_pages))
 
-        return self._get("parsed", build)
+    def _parsed(self, candidates: DataFrame) -> DataFrame:
+        needed = candidates.filter("fetched").select("page_id").distinct()
+        return X.parse_posts(self.pages.join(needed, "page_id", "left_semi"))
 
     @property
     def params(self) -> DataFrame:
@@ -119,28 +119,33 @@ class CampaignPlan:
 
     @property
     def posts(self) -> DataFrame:
-        """Fetched candidates of dashboard campaigns with their post and campaign parameters.
+        """Fetched candidates of dashboard campaigns with their post and campaign parameters."""
+        return self._get("posts", lambda: self._with_posts(self.dashboard_pages, self.parsed))
+
+    @property
+    def all_posts(self) -> DataFrame:
+        """The same for all campaigns, keyword runs included."""
+        return self._get("all_posts", lambda: self._with_posts(self.candidate_pages, self._parsed(self.candidate_pages)))
+
+    def _with_posts(self, candidates: DataFrame, parsed: DataFrame) -> DataFrame:
+        """Fetched candidates joined to their posts.
 
         url is the post's url, or the candidate URL when empty; candidate_url
         keeps the candidate.  Adds company_ok and date_ok.
         """
-        def build():
-            fetched = self.dashboard_pages.filter("fetched")
-            joined = (
-                fetched.select("campaign_id", F.col("url").alias("candidate_url"), "page_id")
-                .join(self.parsed.drop("fetched_url"), "page_id")
-                .withColumn("url", F.coalesce(F.nullif(F.col("url"), F.lit("")), F.col("candidate_url")))
-                .join(self.params, "campaign_id")
-            )
-            return joined.withColumn("company_ok", FL.company_kept()).withColumn("date_ok", FL.date_kept())
-
-        return self._get("posts", build)
+        joined = (
+            candidates.filter("fetched").select("campaign_id", F.col("url").alias("candidate_url"), "page_id")
+            .join(parsed.drop("fetched_url"), "page_id")
+            .withColumn("url", F.coalesce(F.nullif(F.col("url"), F.lit("")), F.col("candidate_url")))
+            .join(self.params, "campaign_id")
+        )
+        return joined.withColumn("company_ok", FL.company_kept()).withColumn("date_ok", FL.date_kept())
 
     def company_posts(self) -> DataFrame:
-        return self.posts.filter("company_ok").select("campaign_id", F.col("candidate_url").alias("url"), "page_id")
+        return self.all_posts.filter("company_ok").select("campaign_id", F.col("candidate_url").alias("url"), "page_id")
 
     def date_window_posts(self) -> DataFrame:
-        return self.posts.filter("date_ok").select("campaign_id", F.col("candidate_url").alias("url"), "page_id")
+        return self.all_posts.filter("date_ok").select("campaign_id", F.col("candidate_url").alias("url"), "page_id")
 
     @property
     def kept(self) -> DataFrame:
@@ -182,7 +187,7 @@ class CampaignPlan:
             DS.campaign_terms(self.campaigns.filter("only_company"))
             .filter(F.col("kind") == "filter_company").select("campaign_id", F.col("term").alias("name")).distinct()
         )
-        window_posts = M.with_engagement(self.posts.filter("date_ok"))
+        window_posts = M.with_engagement(self.all_posts.filter("date_ok"))
         per_name = (
             window_posts.join(names, "campaign_id")
             .withColumn("names", F.array(TX.normalize(F.col("name"))))

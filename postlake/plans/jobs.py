@@ -24,7 +24,7 @@ from postlake.operators import records as RC
 from postlake.operators import sequence as SQ
 from postlake.operators.search import search_corpus
 from postlake.plans.campaigns import CampaignPlan
-from postlake.plans.runs import ingest_folder, run_campaigns, run_keywords
+from postlake.plans.runs import current_master, ingest_folder, run_campaigns, run_keywords
 from postlake.session import work_dir
 from postlake.sources import sinks as SK
 from postlake.sources import tables as T
@@ -210,7 +210,8 @@ def company_window_kpis(spark: SparkSession, root: str, names=("Quillmark Analyt
 
 def monthly_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Engagement of distinct posts (latest fetch per url) by UTC month of publication."""
-    latest = M.with_engagement(_latest_per_url(_filled(_posts(spark, root))))
+    posts = _filled(_posts(spark, root)).select("url", "page_id", "fetched_at", "date_published", "likes", "comments")
+    latest = M.with_engagement(_latest_per_url(posts))
     month = F.trunc(F.expr(D.utc_time("date_published")).cast("date"), "month")
     return latest.withColumn("month", month).groupBy("month").agg(
         F.count(F.lit(1)).cast("bigint").alias("posts"),
@@ -226,7 +227,8 @@ def author_engagement(spark: SparkSession, root: str) -> DataFrame:
     Columns: author (normalized; '' when unknown), posts, likes, comments, engagement (zero-filled sums)
     and avg_engagement (rounded to one decimal, ties to even).
     """
-    latest = M.with_engagement(_latest_per_url(_filled(_posts(spark, root))))
+    posts = _filled(_posts(spark, root)).select("url", "page_id", "fetched_at", "author", "likes", "comments")
+    latest = M.with_engagement(_latest_per_url(posts))
     return latest.groupBy(TX.normalize(F.col("author")).alias("author")).agg(
         F.count(F.lit(1)).cast("bigint").alias("posts"),
         F.sum("likes").cast("bigint").alias("likes"),
@@ -236,6 +238,22 @@ def author_engagement(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def post_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One record per post, however many URLs lead to it, so its engagement counts once.
+
+    A post is known by its activity id: the digits after the last 'activity-', 'activity:' or 'activity/'
+    of its URL, before any '?' or '#'.  The latest usable fetch gives the whole record.  Posts without
+    an activity id are left out.
+    """
+    path = F.regexp_extract("url", r"^[^?#]*", 0)
+    posts = M.with_engagement(_filled(_posts(spark, root)).withColumns({f"raw_{c}": F.col(c) for c in ("likes", "comments")}))
+    fields = ("page_id", "fetched_at", "url", "title", "author", "content", F.col("raw_likes").alias("likes"),
+              F.col("raw_comments").alias("comments"), "date_published", "engagement")
+    keyed = posts.select(F.regexp_extract(path, r"(?s)^.*activity[-:/]([0-9]+)", 1).alias("activity_id"), *fields)
+    latest = F.max_by(F.struct(*keyed.columns[1:]), F.struct("fetched_at", "page_id")).alias("post")
+    return keyed.filter("activity_id <> ''").groupBy("activity_id").agg(latest).select("activity_id", "post.*")
+
+
 def post_url_variants(spark: SparkSession, root: str) -> DataFrame:
     """Fetches of one post under different URLs, grouped by the post's activity id.
 
@@ -389,7 +407,8 @@ def company_engagement_comparison(spark: SparkSession, root: str) -> DataFrame:
 def corpus_search(spark: SparkSession, root: str) -> DataFrame:
     """Answer campaign requests from the parsed corpus instead of a web search."""
     p = _plan(spark, root)
-    corpus = _latest_per_url(_filled(_posts(spark, root)))
+    corpus = _latest_per_url(_filled(_posts(spark, root)).select(
+        "url", "page_id", "fetched_at", "title", "content", "description", "likes", "comments"))
     requests = p.dashboard_requests.join(p.campaigns.select("campaign_id", "results_per_search"), "campaign_id")
     return search_corpus(corpus, requests)
 
@@ -405,9 +424,9 @@ def master_upsert(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Fold keyword-shaped rows of every usable fetched page into the stored master; write a new version."""
     posts = _filled(_posts(spark, root)).filter(F.col("fetched_url").isNotNull())
     incoming = MS.master_rows(posts, "keyword", keep=("fetched_at", "page_id"))
-    master = T.read_master(spark, T.table_path(root, "master_posts"))
-    updated = MS.upsert(master, incoming, "keyword")
-    return spark.read.schema(T.MASTER).parquet(SK.write_version(updated, f"{_out(spark, out)}/master"))
+    base = _out(spark, out)
+    updated = MS.upsert(current_master(spark, root, base), incoming, "keyword")
+    return spark.read.schema(T.MASTER).parquet(SK.write_version(updated, f"{base}/master"))
 
 
 def master_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "version="
@@ -100,12 +101,13 @@ def write_version(df: DataFrame, base: str, version: int | None = None, fmt: str
     return path
 
 
-def write_keyed(df: DataFrame, base: str, key: str, schema: StructType) -> str:
-    """Keep one row per key across runs: rows of ``df`` replace stored rows with the same key."""
-    spark = df.sparkSession
-    stored = read_current(spark, base, schema)
-    merged = stored.join(df.select(key), key, "left_anti").unionByName(df.select(*schema.fieldNames()))
-    return write_version(merged, base)
+def write_keyed(df: DataFrame, base: str, key: str, schema: StructType,
+                order: tuple[str, ...] = ("fetched_at", "page_id")) -> str:
+    """Keep one row per key across runs, the one that is greatest by ``order`` wherever it came from."""
+    rows = read_current(df.sparkSession, base, schema).unionByName(df.select(*schema.fieldNames()))
+    fields = [c for c in schema.fieldNames() if c != key]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*fields), F.struct(*order)).alias("row")).select(key, "row.*")
+    return write_version(latest.select(*schema.fieldNames()), base)
 
 
 def write_json_set(df: DataFrame, base: str, partition_by: str | None = None) -> str:
