@@ -8,8 +8,8 @@ their words or more.
 Leaving out the word that differs makes such lines equal.  Each line is
 therefore indexed under hashed keys of all its versions with one word left out;
 lines that share a key are joined and their words compared.  An inserted,
-deleted or replaced word leaves the first or the second half of a line
-unchanged, so only lines that share a half with another line are indexed.
+deleted or replaced word leaves the beginning or the end of a line unchanged,
+so only lines that share either with another line are indexed.
 
 Everything runs on built-in column functions.
 """
@@ -44,35 +44,36 @@ def _without(words: str, gap: str) -> str:
     return f"if({gap} < 0, {words}, concat(slice({words}, 1, {gap}), slice({words}, {gap} + 2, size({words}))))"
 
 
-def _half_keys(line: Column, n: Column) -> Column:
-    """Hashes of the halves that a line shares with any line one word away.
+def _end_keys(line: Column, n: Column) -> Column:
+    """Hashes of the first and the last words of a line, one of which any line one word away shares.
 
-    A line of n words is cut as a line of n words and as one of n - 1, since
-    its partner may lack a word.
+    Their number is the largest power of two up to half the line, so both ends
+    never overlap and lines of n and n + 1 words mostly take equally many.  A
+    line is also cut as one of n - 1 words, since its partner may lack a word.
     """
     keys = []
     for size in (n, n - 1):
-        head = (size / 2).cast("int")
-        keys += [F.xxhash64(F.lit(0), head, F.call_function("substring_index", line, F.lit(" "), head)),
-                 F.xxhash64(F.lit(1), size - head, F.call_function("substring_index", line, F.lit(" "), head - size))]
+        words = F.pow(F.lit(2), F.floor(F.log2(size / 2) + 1e-9)).cast("int")
+        keys += [F.xxhash64(words, F.call_function("substring_index", line, F.lit(" "), words)),
+                 F.xxhash64(-words, F.call_function("substring_index", line, F.lit(" "), -words))]
     return F.array_distinct(F.array(*keys))
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """One narrow row per line with words: its place, a 128-bit hash and its half keys."""
+    """One narrow row per line with words: its place, a 128-bit hash and its end keys."""
     lines = docs.select("doc", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(_BLANKS))).filter("line <> ''")
     n = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    keys = F.when(n >= min_words - 1, _half_keys(F.col("line"), n)).otherwise(F.array().cast("array<bigint>"))
+    keys = F.when(n >= min_words - 1, _end_keys(F.col("line"), n)).otherwise(F.array().cast("array<bigint>"))
     return lines.select(F.struct("doc_id", "doc", "line_no").alias("place"), F.unhex(F.md5("line")).alias("line_id"),
-                        keys.alias("halves"))
+                        keys.alias("ends"))
 
 
 def _possible_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """(line_id, place, words) of the distinct lines that share a half with another one."""
-    halves = distinct.select(F.xxhash64("line_id").alias("line_key"), F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().filter("count > 1")
-    keys = halves.join(shared, "half", "left_semi").select("line_key").distinct()
+    """(line_id, place, words) of the distinct lines that share one end with another one."""
+    ends = distinct.select(F.xxhash64("line_id").alias("line_key"), F.explode("ends").alias("end"))
+    shared = ends.groupBy("end").count().filter("count > 1")
+    keys = ends.join(shared, "end", "left_semi").select("line_key").distinct()
     found = distinct.select("place", "line_id", F.xxhash64("line_id").alias("line_key")).join(keys, "line_key", "left_semi")
     by_doc = written(found.groupBy("place.doc").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted")))
     n_lines = by_doc.agg(F.sum(F.size("wanted"))).first()[0] or 0
@@ -119,7 +120,7 @@ def _marked(docs: DataFrame, min_words: int) -> DataFrame:
     """``docs`` (doc, doc_id, text, more) with the numbers of the lines to remove."""
     keyed = docs.select("doc", "doc_id", "text")
     lines = written(_lines(keyed, min_words))
-    distinct = lines.groupBy("line_id").agg(F.min("place").alias("place"), F.max("halves").alias("halves"))
+    distinct = written(lines.groupBy("line_id").agg(F.min("place").alias("place"), F.max("ends").alias("ends")))
     near = _near_lines(_possible_lines(keyed, distinct), min_words)
     stays = distinct.select("line_id", "place").join(near, "line_id", "left_anti").toDF("line_id", "first_place")
     gone = (lines.select("line_id", "place").join(stays, "line_id", "left").filter("NOT place <=> first_place")
