@@ -52,9 +52,9 @@ def test_filters_outcomes_and_kpis(spark, case, out_dir):
     root, o = case
     dash = [c for c in o.campaigns if c["mode"] in DASH]
     same([(r.campaign_id, r.url, r.page_id) for r in jobs.company_posts(spark, root).collect()],
-         [(c["campaign_id"], u, pid) for c in dash for u, pid, p in o.campaign_posts(c) if o.company_ok(c, p)])
+         [(c["campaign_id"], u, pid) for c in o.campaigns for u, pid, p in o.campaign_posts(c) if o.company_ok(c, p)])
     same([(r.campaign_id, r.url, r.page_id) for r in jobs.date_window_posts(spark, root).collect()],
-         [(c["campaign_id"], u, pid) for c in dash for u, pid, p in o.campaign_posts(c) if o.date_ok(c, p)])
+         [(c["campaign_id"], u, pid) for c in o.campaigns for u, pid, p in o.campaign_posts(c) if o.date_ok(c, p)])
     same([(r.campaign_id, r.url, r.outcome) for r in jobs.page_outcomes(spark, root).collect()],
          [(c["campaign_id"], u, oc) for c in dash for u, oc in o.outcomes(c).items()])
     kpis = jobs.campaign_run(spark, root, out=out_dir).collect()

@@ -87,8 +87,8 @@ def test_report_and_company_comparison(spark, case, out_dir):
     report, comparison = [], []
     for c in o.campaigns:
         dashboard = c["mode"] in (CO.EVENT, CO.COMPANY, CO.URLS)
-        posts = o.campaign_posts(c) if dashboard else []
-        for u, pid, p in posts:
+        posts = o.campaign_posts(c)
+        for u, pid, p in posts if dashboard else []:
             if o.company_ok(c, p) and o.date_ok(c, p):
                 likes, comments = p["likes"] or 0, p["comments"] or 0
                 report.append((c["campaign_id"], u, p["url"], p["title"], p["author"], R.utc_time(p["date_published"]),
