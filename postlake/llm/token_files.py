@@ -86,7 +86,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row per part, so the running sum is short however many documents there are.
     sizes = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    return (rows.join(sizes.select("part", before.alias("before")), "part")
+    return (rows.join(F.broadcast(sizes.select("part", before.alias("before"))), "part")  # as many rows as parts
             .select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids"))
 
 
