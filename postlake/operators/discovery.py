@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from postlake.functions import text as TX
 from postlake.functions import variant as V
 from postlake.operators.markup import single_json
+from postlake.session import written
 from postlake.functions.variant import lam
 
 # Term lists of a campaign: (column, kind, separator).
@@ -386,33 +387,37 @@ def dashboard_candidates(campaigns: DataFrame, requests: DataFrame, latest: Data
     return searched.unionByName(pasted).distinct()
 
 
-def latest_fetches(pages: DataFrame) -> DataFrame:
-    """Per fetched URL, its latest fetch by (fetched_at, page_id): fetched_url, page_id, fetched.
+def pages_of(pages: DataFrame, ids: DataFrame) -> DataFrame:
+    """The pages whose page_id occurs in ``ids``.
 
-    fetched is true when that fetch has status 200 and a non-empty body.  The
-    body itself is never carried: only its length is read.
+    The ids are written first: the planner then knows their size and sends a
+    small set to the pages, whose bodies stay in place.
     """
-    fetches = pages.filter(F.col("fetched_url").isNotNull()).select(
-        "fetched_url", "page_id", "fetched_at",
-        (F.coalesce(F.col("status") == 200, F.lit(False)) & F.coalesce(F.length("raw_html") > 0, F.lit(False))).alias("ok"),
-    )
-    best = fetches.groupBy("fetched_url").agg(
-        F.max_by(F.struct("page_id", "ok"), F.struct("fetched_at", "page_id")).alias("b")
-    )
-    return best.select("fetched_url", F.col("b.page_id").alias("page_id"), F.col("b.ok").alias("fetched"))
+    return pages.join(written(ids.select("page_id").distinct()), "page_id", "left_semi")
 
 
 def attach_pages(candidates: DataFrame, pages: DataFrame) -> DataFrame:
     """Each candidate (campaign_id, url) with the page_id of its latest fetch and whether it is usable.
 
     The URL must equal the fetched URL exactly; a missing fetch gives page_id
-    NULL and fetched false.  The latest fetch per URL is aggregated before the
-    join (combined on the map side), so a URL stored very many times reaches
-    the join as one row.
+    NULL and fetched false.  The latest fetch by (fetched_at, page_id) is
+    usable with status 200 and a non-empty body.  It is found without reading
+    bodies, among the candidates' fetches only; then its body is looked at.
     """
-    latest = latest_fetches(pages)
+    urls = written(candidates.select(F.col("url").alias("fetched_url")).distinct())
+    fetch = ("fetched_url", "page_id", "fetched_at")
+    latest = written(
+        pages.select(*fetch, "status").join(urls, "fetched_url", "left_semi")
+        .groupBy("fetched_url").agg(F.max_by(F.struct("page_id", "fetched_at", "status"), F.struct("fetched_at", "page_id")).alias("last"))
+        .select("fetched_url", "last.*")
+    )
+    usable = written(
+        pages.filter((F.col("status") == 200) & (F.length("raw_html") > 0)).select(*fetch)
+        .join(latest.filter("status = 200"), list(fetch), "left_semi").distinct()
+    )
+    found = latest.join(usable.withColumn("fetched", F.lit(True)), list(fetch), "left")
     return (
-        candidates.join(latest, candidates["url"] == latest["fetched_url"], "left")
+        candidates.join(found.withColumnRenamed("fetched_url", "url"), "url", "left")
         .select("campaign_id", "url", "page_id", F.coalesce("fetched", F.lit(False)).alias("fetched"))
     )
 

@@ -23,6 +23,7 @@ from postlake.functions import numbers as N
 from postlake.functions import variant as V
 from postlake.functions.variant import Expr, lam, let
 from postlake.operators.markup import with_markup
+from postlake.session import PARSE_PARTITIONS
 
 POST_TYPES = ("SocialMediaPosting", "VideoObject")
 IMAGE_KEYS = ("thumbnailUrl", "image", "thumbnail", "thumbnailImage")
@@ -50,21 +51,10 @@ def usable(pages: DataFrame) -> DataFrame:
     )
 
 
-def spread(pages: DataFrame, per_core: int = 2) -> DataFrame:
-    """Round-robin a thin input over the cluster before the CPU-bound markup pass.
-
-    The optimizer's size estimate (no job is run) tells how many splits the
-    input would get; only when that is below the cluster's cores times
-    ``per_core`` are the page bodies shuffled out.  Large inputs already arrive
-    in many splits and are left alone.
-    """
-    spark = pages.sparkSession
-    target = spark.sparkContext.defaultParallelism * per_core
-    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b"))
-    estimated = int(str(pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimated // max(split, 1) < target:
-        return pages.repartition(target)
-    return pages
+def spread(pages: DataFrame) -> DataFrame:
+    """Pages dealt to as many partitions as the session's ``PARSE_PARTITIONS`` says, or left in place."""
+    partitions = pages.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return pages.repartition(int(partitions)) if partitions else pages
 
 
 def scan(pages: DataFrame, keep: tuple[str, ...] = PAGE_KEEP, html_col: str = "raw_html") -> DataFrame:

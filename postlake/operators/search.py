@@ -6,15 +6,11 @@ content and description (joined by spaces) contain every normalized phrase.
 Matches are ranked per request by likes + comments (NULL as 0) descending,
 then URL, and the first results_per_search are kept.
 
-Plan: the distinct phrases of all requests (user input, size-checked) go to
-the executors as one Aho-Corasick automaton, and one pass over the corpus
-lists the phrases each post contains.  Each request then meets posts through a
-single anchor token (its longest phrase, or its section when it has no
-phrase), so a post is paired only with requests it can match; the remaining
-phrases and the prefix are checked on those pairs.  No (post, request) pair is
-formed for a post that lacks the request's anchor phrase.  The per-request
-top-N is a ``row_number`` filter, which Spark turns into a group limit applied
-before the final sort.
+Plan: each request is looked up by its longest word.  That word may be part of
+a longer one in a post, so it is first joined to the distinct words of the
+corpus on short character sequences.  Posts that hold one of the words found
+are then tested for the whole phrases.  Requests without phrases are joined on
+the post's URL, cut to the length of their prefix.
 """
 
 from __future__ import annotations
@@ -23,76 +19,71 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.operators.filters import normalized
-from postlake.operators.phrases import phrase_matcher
+from postlake.session import written
 
-# Distinct request phrases shipped to executors at most; requests are campaign input.
-MAX_PHRASES = 1_000_000
+# Matches of one request are ranked in this many groups first, then the best of all groups.
+RANK_GROUPS = 256
 
 
-def _section(path: F.Column) -> F.Column:
-    """The first two '/'-separated components of a scheme-less URL or prefix ('site/section')."""
-    return F.array_join(F.slice(F.split(path, "/"), 1, 2), "/")
+def _words_containing(wanted: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Pairs (word, anchor) where a ``word`` of the vocabulary contains the wanted ``anchor``.
+
+    They meet on the first three characters of the anchor, or on all of a shorter one.
+    """
+    starts = wanted.withColumn("start", F.substring("anchor", 1, 3))
+    pieces = F.expr("array_distinct(flatten(transform(sequence(1, length(word)),"
+                    " i -> transform(array(1, 2, 3), n -> substr(word, i, n)))))")
+    return (
+        vocabulary.withColumn("start", F.explode(pieces)).join(starts, "start")
+        .filter(F.contains("word", "anchor")).select("word", "anchor")
+    )
+
+
+def _best(matches: DataFrame, *groups: str) -> DataFrame:
+    """The first ``results_per_search`` matches of every request, within each of its groups."""
+    order = Window.partitionBy("campaign_id", "query", *groups).orderBy(F.desc("score"), F.asc("url"))
+    return matches.withColumn("rank", F.row_number().over(order)).filter("rank <= results_per_search")
 
 
 def search_corpus(corpus: DataFrame, requests: DataFrame) -> DataFrame:
     """Hits for each request: campaign_id, query, rank (1-based), url.
 
-    ``corpus`` has url, title, content, description, likes, comments;
+    ``corpus`` has url (unique), title, content, description, likes, comments;
     ``requests`` has campaign_id, query, results_per_search.
     """
-    spark = corpus.sparkSession
-    reqs = requests.select(
-        "campaign_id", "query", "results_per_search",
-        F.regexp_extract("query", r"^site:(\S*)", 1).alias("prefix"),
-        F.expr(f"array_distinct(transform(regexp_extract_all(query, '\"([^\"]*)\"', 1), p -> {normalized('p')}))")
-        .alias("phrases"),
-    )
-    phrase_list = reqs.select(F.explode("phrases").alias("phrase")).distinct()
-    n_phrases = phrase_list.count()
-    if n_phrases > MAX_PHRASES:
-        raise ValueError(f"{n_phrases} distinct request phrases exceed the limit of {MAX_PHRASES}")
-    phrases = sorted(r.phrase for r in phrase_list.collect())
-    ids = spark.createDataFrame(list(enumerate(phrases)), "pid int, phrase string")
-
-    with_ids = (
-        reqs.select("campaign_id", "query", F.explode_outer("phrases").alias("phrase"))
-        .join(ids, "phrase", "left")
-        .groupBy("campaign_id", "query")
-        .agg(F.expr("filter(collect_list(struct(length(phrase) AS len, pid)), x -> x.pid IS NOT NULL)").alias("ps"))
+    phrases = f"transform(regexp_extract_all(query, '\"([^\"]*)\"', 1), p -> {normalized('p')})"
+    words = "flatten(transform(phrases, p -> split(p, ' ')))"
+    asked = written(
+        requests.select("campaign_id", "query", "results_per_search",
+                        F.regexp_extract("query", r"^site:(\S*)", 1).alias("prefix"),
+                        F.expr(f"array_remove(array_distinct({phrases}), '')").alias("phrases"))
+        .withColumn("anchor", F.expr(f"array_max(transform({words}, w -> struct(length(w) AS size, w AS word))).word"))
     )
-    anchor = F.when(
-        F.size("ps") > 0,
-        F.concat(F.lit("p"), F.expr("array_max(ps).pid").cast("string")),
-    ).otherwise(
-        F.concat(F.lit("s:"), F.when(F.col("prefix").contains("/"), _section(F.col("prefix"))).otherwise(F.col("prefix")))
-    )
-    keyed_reqs = reqs.join(with_ids, ["campaign_id", "query"]).select(
-        "campaign_id", "query", "results_per_search", "prefix",
-        F.expr("transform(ps, x -> x.pid)").alias("pids"), anchor.alias("token"),
-    )
-
-    bare = F.regexp_replace(F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://", ""), r"^www\.", "")
-    match = phrase_matcher(spark, phrases)
-    docs = corpus.select(
-        "url", bare.alias("bare_url"),
-        F.expr(f"concat_ws(' ', {normalized('title')}, {normalized('content')}, {normalized('description')})")
-        .alias("text"),
+    posts = written(corpus.select(
+        "url",
+        F.regexp_replace(F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://", ""), r"^www\.", "").alias("bare_url"),
+        F.expr(f"concat_ws(' ', {normalized('title')}, {normalized('content')}, {normalized('description')})").alias("text"),
         (F.coalesce("likes", F.lit(0)) + F.coalesce("comments", F.lit(0))).alias("score"),
-    ).withColumn("hit_ids", match(F.col("text")))
-    tokens = F.array_union(
-        F.transform("hit_ids", lambda i: F.concat(F.lit("p"), i.cast("string"))),
-        F.array(F.concat(F.lit("s:"), _section(F.col("bare_url"))), F.concat(F.lit("s:"), F.split("bare_url", "/")[0])),
-    )
-    post_tokens = docs.select("url", "bare_url", "score", "hit_ids", F.explode(tokens).alias("token"))
+    ))
 
-    matched = (
-        post_tokens.join(keyed_reqs, "token")
-        .filter(F.col("bare_url").startswith(F.col("prefix")))
-        .filter(F.expr("forall(pids, p -> array_contains(hit_ids, p))"))
+    post_words = posts.select("url", F.explode(F.array_distinct(F.split("text", " "))).alias("word")).filter("word <> ''")
+    wanted = asked.filter("anchor IS NOT NULL").select("anchor").distinct()
+    found = written(_words_containing(wanted, post_words.select("word").distinct()))
+    with_anchor = post_words.join(found, "word").select("url", "anchor").distinct()
+    by_phrase = (
+        posts.join(with_anchor, "url").join(asked, "anchor")
+        .filter(F.startswith("bare_url", "prefix") & F.expr("forall(phrases, p -> contains(text, p))"))
     )
-    w = Window.partitionBy("campaign_id", "query").orderBy(F.desc("score"), F.asc("url"))
-    return (
-        matched.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= F.col("results_per_search"))
-        .select("campaign_id", "query", F.col("rank").cast("int"), "url")
+
+    whole_sections = asked.filter("anchor IS NULL")
+    lengths = whole_sections.agg(F.collect_set(F.length("prefix"))).scalar()  # no more than a URL has characters
+    by_prefix = (
+        posts.withColumn("lengths", lengths)
+        .withColumn("prefix", F.explode(F.expr("transform(filter(lengths, n -> n <= length(bare_url)), n -> left(bare_url, n))")))
+        .join(whole_sections, "prefix")
     )
+
+    columns = ("campaign_id", "query", "results_per_search", "url", "score")
+    matches = by_phrase.select(*columns).unionByName(by_prefix.select(*columns))
+    grouped = matches.withColumn("part", F.expr(f"pmod(xxhash64(url), {RANK_GROUPS})"))
+    return _best(_best(grouped, "part")).select("campaign_id", "query", F.col("rank").cast("int"), "url")

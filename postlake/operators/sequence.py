@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.session import materialize
+from postlake.session import written
 
 
 def sequence_within_key(df: DataFrame, key: str, order: tuple[str, ...], carry: tuple[str, ...] = (),
@@ -30,9 +30,9 @@ def sequence_within_key(df: DataFrame, key: str, order: tuple[str, ...], carry:
     local = ranged.withColumn("_local_no", F.row_number().over(local_w))
     for c in carry:
         local = local.withColumn(f"_local_prev_{c}", F.lag(c).over(local_w))
-    # The numbered rows feed both the run summary and the final join; cut here so
-    # the input (and the range shuffle) is computed once.
-    local = materialize(local, reuse_input=True)
+    # The numbered rows feed both the run summary and the final join.  They are written first, since
+    # range borders may differ when they are computed again.
+    local = written(local)
 
     last = F.max_by(F.struct(*carry), F.col("_local_no")) if carry else F.lit(None)
     runs = local.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_n"), last.alias("_last"))

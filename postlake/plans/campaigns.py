@@ -20,7 +20,7 @@ from postlake.operators import discovery as DS
 from postlake.operators import extract as X
 from postlake.operators import filters as FL
 from postlake.operators import metrics as M
-from postlake.session import materialize
+from postlake.session import written
 
 
 @dataclass
@@ -30,19 +30,14 @@ class CampaignPlan:
     pages: DataFrame
     _memo: dict = field(default_factory=dict)
 
-    # Intermediates whose lineage is cut: each is used by several later steps.
-    CUT = frozenset({"slug_arrays", "dash_cands", "dash_pages"})
+    # Intermediates that are written, since several later steps use them.
+    WRITTEN = frozenset({"slug_arrays", "dash_cands", "cand_pages"})
 
     def _get(self, name: str, build):
-        """Build an intermediate once and cut its lineage.
-
-        Later steps read the written result from the shared checkpoint folder
-        instead of re-planning (and re-running) everything upstream of it at
-        each use.  Without a shared folder the plan stays lazy.
-        """
+        """Build an intermediate once."""
         if name not in self._memo:
             df = build()
-            self._memo[name] = materialize(df) if name in self.CUT else df
+            self._memo[name] = written(df) if name in self.WRITTEN else df
         return self._memo[name]
 
     # discovery ------------------------------------------------------------------
@@ -96,12 +91,12 @@ class CampaignPlan:
     @property
     def dashboard_pages(self) -> DataFrame:
         """Dashboard candidates with the page_id of their latest fetch and whether it is usable."""
-        return self._get("dash_pages", lambda: DS.attach_pages(self.dashboard_candidates, self.pages))
+        dashboards = self.campaigns.filter(F.col("mode").isin(*DS.DASHBOARD_MODES))
+        return self.candidate_pages.join(dashboards, "campaign_id", "left_semi")
 
     @property
     def candidate_pages(self) -> DataFrame:
-        return self._get("cand_pages", lambda: self.dashboard_pages.unionByName(
-            DS.attach_pages(self.keyword_candidates(), self.pages)))
+        return self._get("cand_pages", lambda: DS.attach_pages(self.candidates, self.pages))
 
     # posts -------------------------------------------------------------------------
     @property
@@ -110,8 +105,7 @@ class CampaignPlan:
         return self._get("parsed", lambda: self._parsed(self.dashboard_pages))
 
     def _parsed(self, candidates: DataFrame) -> DataFrame:
-        needed = candidates.filter("fetched").select("page_id").distinct()
-        return X.parse_posts(self.pages.join(needed, "page_id", "left_semi"))
+        return X.parse_posts(DS.pages_of(self.pages, candidates.filter("fetched")))
 
     @property
     def params(self) -> DataFrame:

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+# Number of partitions to deal pages to before they are parsed; unset, pages are parsed where they are read.
+# For tables of few files or row groups only, since page bodies are shuffled.
+PARSE_PARTITIONS = "spark.postlake.parse.partitions"
+
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.driver.memory": "8g",
@@ -32,6 +35,7 @@ def build_session(master: str = "local[*]", app: str = "postlake", shuffle_parti
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config(PARSE_PARTITIONS, str(2 * shuffle_partitions))
     )
     for k, v in {**SESSION_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
@@ -56,22 +60,13 @@ def shared_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
 
 
-def materialize(df: DataFrame, reuse_input: bool = False) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared checkpoint folder.
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to a new shared folder and read back.
 
-    Later plans read the checkpoint files instead of re-planning and re-running
-    everything upstream at each use, and a lost executor recomputes from the
-    checkpoint, not from the start of the job.  A checkpoint computes its input
-    once for the job and once more to write the files; with ``reuse_input``
-    (for costly inputs such as parsed pages) the rows are persisted in between
-    so the upstream runs only once.  Without a shared folder the DataFrame is
-    returned unchanged.
+    Later steps read the files instead of computing ``df`` again, a lost
+    executor loses none of it, and the planner knows its size, so that a small
+    table is broadcast to a large one.
     """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        return df
-    if not reuse_input:
-        return df.checkpoint(eager=True)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cut = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return cut
+    path = f"{work_dir(df.sparkSession)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -41,6 +41,7 @@ def test_corpus_search_edge_cases(spark):
         ("http://s.example/posts/b-2", None, "the SPRING   expo and Acme", "", 3, None),
         ("https://s.example/company/acme/posts/c-3", "Acme news", "", None, None, None),
         ("https://other.example/posts/d-4", "Spring Expo", "", None, 50, 0),
+        ("https://t.example/posts/e-5", None, "春季展会今天开幕", "Offspring exposed", 1, 1),
     ], "url string, title string, content string, description string, likes long, comments long")
     requests = spark.createDataFrame([
         (1, 'site:s.example/posts "Spring Expo"', 5),
@@ -48,6 +49,10 @@ def test_corpus_search_edge_cases(spark):
         (1, "site:s.example/company/acme", 5),
         (2, 'site:s.example "acme"', 1),
         (2, 'site:s.example/posts "nothing here"', 5),
+        (3, 'site:t.example "spring expo"', 5),
+        (3, 'site:t.example "展会" ""', 5),
+        (3, 'site:t.example "g"', 5),
+        (3, 'site:t.example/posts/e-5/longer', 5),
     ], "campaign_id long, query string, results_per_search int")
     got = sorted(tuple(r) for r in search_corpus(corpus, requests).collect())
     assert got == sorted([
@@ -56,4 +61,5 @@ def test_corpus_search_edge_cases(spark):
         (1, 'site:s.example/posts "spring expo" "acme"', 1, "http://s.example/posts/b-2"),
         (1, "site:s.example/company/acme", 1, "https://s.example/company/acme/posts/c-3"),
         (2, 'site:s.example "acme"', 1, "http://s.example/posts/b-2"),
+        *[(3, f'site:t.example {phrase}', 1, "https://t.example/posts/e-5") for phrase in ('"spring expo"', '"展会" ""', '"g"')],
     ])
