@@ -1,23 +1,10 @@
-"""Tables written between steps, in the cluster's shared folder."""
+"""How the session deals rows to partitions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from postlake.session import work_dir
+from pyspark.sql import SparkSession
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which jobs deal their groups by."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def written(df: DataFrame) -> DataFrame:
-    """``df`` written as Parquet to a new shared folder and read back.
-
-    Later steps read the files instead of computing ``df`` again, and a lost
-    executor loses none of it.
-    """
-    path = f"{work_dir(df.sparkSession)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
