@@ -41,19 +41,34 @@ CAMPAIGNS = [
     (2, "Specific post URLs", None, None, f"{SITE}/posts/quill-activity-72-bb\n{SITE}/posts/gone-activity-74-dd", True, "Quill", None, None),
 ]
 
+SEARCHES = [
+    # An event and a company search for posts of Quill Works.
+    (3, "Event search", "expo\n\n expo", "Quill Works", None, True, "Quill Works", None, date(2025, 3, 1)),
+    (4, "Company search", "expo", "Quill Works", None, True, "Quill Works", date(2025, 1, 3), None),
+]
+ANSWERS = [
+    # query, links of its response; later rows are later responses
+    ('site:social.example.com/company "Quill Works"', [f"{SITE}/company/quill-works/about", "https://other.example/company/no"]),
+    ('site:social.example.com/posts "expo"', [f"{SITE}/posts/old"]),
+    ('site:social.example.com/posts "expo"', [f"{SITE}/posts/quill-activity-72-bb", "https://other.example/x", f"{SITE}/posts/gone-activity-74-dd"]),
+    ('site:social.example.com/posts "Quill Works"', [f"{SITE}/posts/quill-activity-72-bb"]),
+]
+
 
-def write_store(spark, root):
+def write_store(spark, root, campaigns=CAMPAIGNS, answers=()):
     """Write all tables below ``root`` and return it as text."""
     pages = [(i, url, file, status, datetime(2025, 6, day), datetime(2025, 6, day), body if isinstance(body, bytes) else body.encode())
              for i, url, file, status, day, body in PAGES]
     found = {"organic_results": [{"link": f"{SITE}/posts/ann_expo-activity-71-aa?utm_source=share"},
                                  {"link": f"{SITE}/posts/quill-activity-72-bb"}]}
     bodies = [None, json.dumps(found) + " junk", '{"organic_results": [], "organic_results": [{"link": "x"}]}', json.dumps(found)]
+    responses = [(query, json.dumps({"organic_results": [{"link": link} for link in links]})) for query, links in answers] or [
+        ('site:social.example.com/posts "expo"', body) for body in bodies]
     tables = {
         "crawled_pages": pages,
         "campaigns": [(i, mode, "social.example.com", words, names, urls, only, wanted, None, start, end, 8, datetime(2025, 1, 1))
-                      for i, mode, words, names, urls, only, wanted, start, end in CAMPAIGNS],
-        "search_responses": [(i, None, 'site:social.example.com/posts "expo"', datetime(2025, 6, 1 + i), body) for i, body in enumerate(bodies)],
+                      for i, mode, words, names, urls, only, wanted, start, end in campaigns],
+        "search_responses": [(i, None, query, datetime(2025, 6, 1 + i), body) for i, (query, body) in enumerate(responses)],
         "master_posts": [(f"{SITE}/posts/old",) + ("Old title", "Bo", "text", 1, 2, None, "[]") + (None,) * 6],
         "record_files": [("a.json", datetime(2025, 1, 1), '{"url": "u", "likes": 3}'), ("b.json", datetime(2025, 1, 1), '{"url": "u"} {}')],
     }

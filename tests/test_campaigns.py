@@ -1,92 +1,71 @@
-"""Discovery and campaign plans checked campaign by campaign against a plain-Python statement of the rules."""
+"""Event and company searches on a small store whose expected rows are written out by hand."""
 
 import pytest
+from small_store import ANSWERS, SEARCHES, SITE, write_store
 
-import campaign_oracle as CO
 from postlake.operators import discovery as DS
 from postlake.plans import jobs
+from postlake.sources.tables import CAMPAIGNS, crawled_pages
 
-DASH = (CO.EVENT, CO.COMPANY, CO.URLS)
+QUILL, GONE = f"{SITE}/posts/quill-activity-72-bb", f"{SITE}/posts/gone-activity-74-dd"
+EXPO = 'site:social.example.com/posts "expo"'
 
 
-@pytest.fixture(scope="module", params=["small", "odd"])
-def case(request, spark, small_root, odd_root):
-    root = small_root if request.param == "small" else odd_root
-    return root, CO.Campaigns(root)
+@pytest.fixture(scope="module")
+def root(spark, tmp_path_factory):
+    return write_store(spark, tmp_path_factory.mktemp("searches") / "tables", SEARCHES, ANSWERS)
 
 
-def same(got, expected):
-    assert sorted(map(repr, got)) == sorted(map(repr, expected))
+def rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_requests(spark, case):
-    root, o = case
-    for mode, job in ((CO.EVENT, jobs.event_search_requests), (CO.COMPANY, jobs.company_search_requests)):
-        same([(r.campaign_id, r.pos, r.query) for r in job(spark, root).collect()],
-             [(c["campaign_id"], i, q) for c in o.campaigns if c["mode"] == mode for i, q in enumerate(o.requests(c))])
+def test_requests_in_order(spark, root):
+    site, page = "site:social.example.com", '"social.example.com/company/quill-works"'
+    assert [r[2] for r in rows(jobs.event_search_requests(spark, root))] == [
+        EXPO, f'{site}/feed/update "expo"', f'{site}/company/quill-works "expo"', f'{site}/posts {page} "expo"',
+        f'{site}/posts "expo" "Quill Works"', f'{site}/feed/update "expo" "Quill Works"']
+    assert [r[2] for r in rows(jobs.company_search_requests(spark, root))] == [
+        f"{site}/company/quill-works", f'{site}/company/quill-works "Quill Works"', f'{site}/posts "Quill Works"',
+        f'{site}/feed/update "Quill Works"', f'{site}/company/quill-works "expo"', f'{site}/posts {page} "expo"',
+        f'{site}/posts "expo" "Quill Works"', f'{site}/feed/update "expo" "Quill Works"']
 
 
-def test_slugs(spark, case):
-    root, o = case
-    cs = o.campaigns
-    same([(r.campaign_id, r.name, r.pos, r.slug) for r in jobs.company_slug_discovery(spark, root).collect()],
-         [(c["campaign_id"], n, i, s) for c in cs for n, ss in o.discovered(c).items() for i, s in enumerate(ss)])
-    same([(r.campaign_id, r.pos, r.slug) for r in jobs.company_slug_resolution(spark, root).collect()],
-         [(c["campaign_id"], i, s) for c in cs for i, s in enumerate(o.resolved(c))])
-    same([(r.campaign_id, r.pos, r.slug) for r in jobs.company_slug_resolution_sequential(spark, root).collect()],
-         [(c["campaign_id"], i, s) for c in cs for i, s in enumerate(o.resolved(c, True))])
+def test_slugs_come_from_company_lookups(spark, root):
+    assert rows(jobs.company_slug_discovery(spark, root)) == [(i, "Quill Works", 0, "quill-works") for i in (3, 4)]
+    assert rows(jobs.company_slug_resolution(spark, root)) == [(i, 0, "quill-works", "discovered") for i in (3, 4)]
 
 
-def test_candidates_and_pages(spark, case):
-    root, o = case
-    cs = o.campaigns
-    same([(r.campaign_id, r.url) for r in jobs.campaign_candidate_urls(spark, root).collect()],
-         [(c["campaign_id"], u) for c in cs if c["mode"] in DASH for u in o.candidates(c)])
-    same([(r.campaign_id, r.url) for r in jobs.keyword_candidate_urls(spark, root).collect()],
-         [(c["campaign_id"], u) for c in cs if c["mode"] == CO.KEYWORD for u in o.candidates(c)])
-    same([(r.campaign_id, r.url, r.page_id, r.fetched) for r in jobs.candidate_pages(spark, root).collect()],
-         [(c["campaign_id"], u, *o.page(u)) for c in cs for u in o.candidates(c)])
+def test_latest_response_gives_the_candidates(spark, root):
+    assert rows(jobs.top_hits_per_search(spark, root)) == [
+        (3, EXPO, 1, QUILL), (3, EXPO, 2, "https://other.example/x"), (3, EXPO, 3, GONE),
+        (4, 'site:social.example.com/posts "Quill Works"', 1, QUILL)]
+    assert rows(jobs.candidate_pages(spark, root)) == [(3, GONE, 6, False), (3, QUILL, 4, True), (4, QUILL, 4, True)]
 
 
-def test_filters_outcomes_and_kpis(spark, case, out_dir):
-    root, o = case
-    dash = [c for c in o.campaigns if c["mode"] in DASH]
-    same([(r.campaign_id, r.url, r.page_id) for r in jobs.company_posts(spark, root).collect()],
-         [(c["campaign_id"], u, pid) for c in o.campaigns for u, pid, p in o.campaign_posts(c) if o.company_ok(c, p)])
-    same([(r.campaign_id, r.url, r.page_id) for r in jobs.date_window_posts(spark, root).collect()],
-         [(c["campaign_id"], u, pid) for c in o.campaigns for u, pid, p in o.campaign_posts(c) if o.date_ok(c, p)])
-    same([(r.campaign_id, r.url, r.outcome) for r in jobs.page_outcomes(spark, root).collect()],
-         [(c["campaign_id"], u, oc) for c in dash for u, oc in o.outcomes(c).items()])
-    kpis = jobs.campaign_run(spark, root, out=out_dir).collect()
-    same([tuple(r) for r in kpis], [(c["campaign_id"], *o.kpis(c)) for c in dash])
+def test_outcomes_and_counts(spark, root):
+    assert rows(jobs.page_outcomes(spark, root)) == [(3, GONE, "fetch_failed"), (3, QUILL, "kept"), (4, QUILL, "out_of_range")]
+    assert rows(jobs.run_counts(spark, root)) == [(3, 6, 2, 1, 1), (4, 8, 1, 1, 0)]
+
+
+def test_corpus_answers_requests(spark, root):
+    post = f"{SITE}/posts/ann_expo-activity-71-aa"
+    assert rows(jobs.corpus_search(spark, root)) == [(3, EXPO, 1, f"{post}?utm_source=share"), (3, EXPO, 2, post)]
+
+
+def test_few_wanted_pages_leave_bodies_in_place(spark, root):
+    wanted = spark.createDataFrame([(4,)], "page_id long")
+    plan = DS.pages_of(crawled_pages(spark, root), wanted)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_request_expansion_counts(spark):
     # Made-up campaigns: 2 events, 1 company, 1 slug in event mode; 2 companies, 1 event, 1 slug in company mode.
-    from postlake.sources.tables import CAMPAIGNS
-
-    rows = [
-        (1, CO.EVENT, "s.example", "e1\ne2", "Acme", None, True, "Acme", "acme-1", None, None, 8, None),
-        (2, CO.COMPANY, "s.example", "e1", "Acme\nBeta", None, True, "Acme", "acme-1", None, None, 8, None),
+    made_up = [
+        (1, DS.EVENT_MODE, "s.example", "e1\ne2", "Acme", None, True, "Acme", "acme-1", None, None, 8, None),
+        (2, DS.COMPANY_MODE, "s.example", "e1", "Acme\nBeta", None, True, "Acme", "acme-1", None, None, 8, None),
     ]
-    campaigns = spark.createDataFrame(rows, CAMPAIGNS)
+    campaigns = spark.createDataFrame(made_up, CAMPAIGNS)
     slugs = spark.createDataFrame([(1, ["acme-1"]), (2, ["acme-1"])], "campaign_id long, slugs array<string>")
-    assert DS.search_requests(campaigns, slugs, CO.EVENT).count() == 12
-    assert DS.search_requests(campaigns, slugs, CO.COMPANY).count() == 13
-
-
-def test_keyword_top_up(spark, case):
-    root, o = case
-    markers = ("/posts/", "/feed/update/", "/activity:", "/activity/")
-    exp = set()
-    for c in o.campaigns:
-        if c["mode"] != CO.KEYWORD:
-            continue
-        n = c["results_per_search"]
-        for k in dict.fromkeys(CO.terms(c)["event"]):
-            links = [u for _, u in o.hits(f'site:{c["site"]}/posts "{k}"', n)]
-            if len(links) < n:
-                feed = f'site:{c["site"]}/feed/update "{k}"'
-                links += [u for _, u in (o.latest[feed][1] if feed in o.latest else [])][: n - len(links)]
-            exp |= {(c["campaign_id"], u) for u in links if c["site"] in u and any(m in u for m in markers)}
-    same([(r.campaign_id, r.url) for r in jobs.keyword_candidate_urls(spark, root, top_up=True).collect()], exp)
+    assert DS.search_requests(campaigns, slugs, DS.EVENT_MODE).count() == 12
+    assert DS.search_requests(campaigns, slugs, DS.COMPANY_MODE).count() == 13

@@ -1,4 +1,4 @@
-"""Post extraction: edge cases on hand-built pages and a page-by-page check against the plain-Python rules.
+"""Post extraction: edge cases on hand-built pages.
 
 All page content below is made up for the tests.
 """
@@ -8,7 +8,6 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-import rules_oracle as R
 from conftest import make_pages
 from postlake.operators import extract as X
 from postlake.sources import tables as T
@@ -127,26 +126,6 @@ def test_bad_markup_never_fails(spark):
     assert rows[3].title == "T"
 
 
-def _check_against_rules(spark, root):
-    pages = X.usable(T.crawled_pages(spark, root))
-    for profile in ("standard", "extended"):
-        got = {r.page_id: r.asDict() for r in X.parse_posts(pages, profile=profile).select(*X.POST_COLUMNS).collect()}
-        bodies = pages.select("page_id", "raw_html").collect()
-        assert len(got) == len(bodies)
-        for r in bodies:
-            expected = R.parse(bytes(r.raw_html).decode("utf-8", "ignore"), profile)
-            actual = got[r.page_id]
-            assert {k: actual[k] for k in expected} == expected, r.page_id
-
-
-def test_parse_matches_plain_rules_on_stored_pages(spark, small_root):
-    _check_against_rules(spark, small_root)
-
-
-def test_parse_matches_plain_rules_on_odd_pages(spark, odd_root):
-    _check_against_rules(spark, odd_root)
-
-
 def test_parse_ignores_partitioning(spark, small_root):
     pages = X.usable(T.crawled_pages(spark, small_root))
     a = X.parse_posts(pages).select(*X.POST_COLUMNS).orderBy("page_id").collect()

@@ -3,7 +3,7 @@
 import csv
 import glob
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from small_store import SITE, write_store
@@ -116,3 +116,17 @@ def test_dates_with_a_line_break_pass_unchanged(spark):
 
     df = spark.createDataFrame([("2025-05-11\n",), ("2025-05-11",)], "d string")
     assert [r[0] for r in df.selectExpr(normalize_date("d")).collect()] == ["2025-05-11\n", "2025-05-11T00:00:00"]
+
+
+def test_engagement_of_posts(spark, root):
+    assert rows(jobs.monthly_engagement(spark, root), "month", "posts", "likes", "comments", "engagement") == [
+        (None, 2, 12, 3, 15), (date(2025, 1, 1), 1, 0, 0, 0), (date(2025, 5, 1), 2, 1235, 6, 1241)]
+    assert rows(jobs.author_engagement(spark, root), "author", "posts", "likes", "comments", "engagement", "avg_engagement") == [
+        ("", 2, 12, 3, 15, 7.5), ("ann lee", 2, 1235, 6, 1241, 620.5), ("quill works", 1, 0, 0, 0, 0.0)]
+    assert rows(jobs.counter_values(spark, root), "page_id", "pos", "value") == [(1, 0, 1), (1, 1, 1), (2, 0, 1234), (2, 1, 5)]
+
+
+def test_archives_and_variants(spark, root, out_dir):
+    assert rows(jobs.record_archive(spark, root, out_dir), "page_id") == [(i,) for i in (1, 2, 3, 4, 5)]
+    assert rows(jobs.post_url_variants(spark, root), "activity_id", "variants", "fetches", "latest_page_id") == [
+        ("71", 3, 3, 2), ("72", 1, 1, 4), ("73", 1, 1, 5), ("74", 1, 1, 6)]
