@@ -19,7 +19,9 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -55,7 +57,8 @@ class BytePairs:
         self.last = {c: ids[c + end] for c in spelled}
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
-        self.tokens = {i: t for t, i in ids.items()} | {i: t for t, i in self.added.items()}
+        tokens = {i: t for t, i in ids.items()} | {i: t for t, i in self.added.items()}
+        self.tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
 
     def encode_word(self, word: str) -> list[int]:
         """The ids of one word, given as the characters that spell its bytes."""
@@ -107,15 +110,22 @@ class BytePairs:
                     out += self.encode_word(word)
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``, special tokens included."""
-        return " ".join(self.tokens[i] for i in ids)
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of every row of ``ids``, special tokens included; NULL gives empty text."""
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()]).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), self.tokens.take(ids.flatten())), " ")
+
+
+@lru_cache(maxsize=1)
+def _vocabulary(definition: str) -> BytePairs:
+    """The worker process's vocabulary, kept for its later tasks."""
+    return BytePairs(definition)
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> PieceEncoder:
     """The worker process's encoder, kept for its later tasks."""
-    vocabulary = BytePairs(definition)
+    vocabulary = _vocabulary(definition)
     return PieceEncoder(lambda pieces: [array("i", vocabulary.encode(p.decode())).tobytes() for p in pieces])
 
 
@@ -143,10 +153,9 @@ def decode_documents(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
     others = [c for c in tokens.columns if c not in ("ids", "text")]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = BytePairs(definition.value)
         for rows in small_batches(batches):
-            texts = [names.decode(ids or []) for ids in rows.column(len(others)).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(texts, pa.string())], names=[*others, "text"])
+            texts = _vocabulary(definition.value).decode(rows.column(len(others)))
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], texts], names=[*others, "text"])
 
     kept = tokens.select(*others, "ids")
     return kept.mapInArrow(decode, StructType([*kept.schema.fields[:-1], StructField("text", StringType())]))
