@@ -46,7 +46,7 @@ KNOWN = (
     Known("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 CHARSETS = (
-    Charset("hex_entropy", r"(?<![A-Za-z0-9+/_=-])[0-9A-Fa-f]{20,}+(?![A-Za-z0-9+/_=-])", "0123456789abcdefABCDEF", 20, 3.0),
+    Charset("hex_entropy", r"(?<![A-Za-z0-9])[0-9A-Fa-f]{20,}+(?![A-Za-z0-9])", "0123456789abcdefABCDEF", 20, 3.0),
     Charset("base64_entropy", r"[A-Za-z0-9+/_=-]{24,}",
             "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 24, 3.95),
 )
