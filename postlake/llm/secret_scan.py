@@ -6,7 +6,8 @@ class is measured by the Shannon entropy of a window that slides over it.  The
 counts of the window's characters and the entropy sum are carried from one
 position to the next and changed by the character that leaves and the one that
 enters.  The part covered by windows above the class's threshold is reported,
-unless the string is on the allow-list.
+unless the string is on the allow-list.  Placeholders are cut out first, and what
+stands before and after them is measured by itself.
 
 Everything runs on built-in column functions.  Positions count code points.
 """
@@ -50,12 +51,14 @@ CHARSETS = (
     Charset("base64_entropy", r"[A-Za-z0-9+/_=-]{24,}",
             "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 24, 3.95),
 )
-#: Harmless strings: numbers, words and names joined by signs, and placeholders.
+#: Harmless strings: numbers, and words and names joined by signs.
 ALLOWED = (
     r"^[0-9]+$",
     r"^[+/_=-]*([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})([+/_=-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[+/_=-]*$",
-    r"(?i)example|placeholder|x{8}|0{8}",
 )
+#: Placeholders: sample keys of 40 characters that end in EXAMPLEKEY, and letters and digits between signs that hold a filler.
+PLACEHOLDER = (r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{29}[A-Za-z0-9+]EXAMPLEKEY(?![A-Za-z0-9+/])"
+               r"|(?<![A-Za-z0-9])[A-Za-z0-9]*?(?i:example|placeholder|x{8}|0{8})[A-Za-z0-9]*")
 
 
 def _quoted(pattern: str) -> str:
@@ -81,6 +84,16 @@ def _with_places(df: DataFrame, name: str, pattern: str) -> DataFrame:
     return df.withColumn(name, F.expr(places)).drop(found, between)
 
 
+def _between_placeholders(strings: str, least: int) -> str:
+    """SQL for the (start, value) pieces of ``least`` characters or more that placeholders leave of each of the ``strings``."""
+    sql = _quoted(PLACEHOLDER)
+    length = "aggregate(slice({0}, 1, i), 0L, (n, part) -> n + length(part))"
+    start = f"s.start + {length.format('s.between')} + {length.format('s.found')}"
+    pieces = f"transform(s.between, (value, i) -> if(length(value) >= {least}, struct({start} AS start, value), NULL))"
+    cut = f"struct(m.start, split(m.value, {sql}, -1) AS between, regexp_extract_all(m.value, {sql}, 0) AS found)"
+    return f"filter(flatten(transform(transform({strings}, m -> {cut}), s -> {pieces})), m -> m IS NOT NULL)"
+
+
 def _hot_part(charset: Charset) -> str:
     """SQL for the (first, last) window ends, from 1, at which the characters ``m.chars`` are above the threshold.
 
@@ -127,7 +140,8 @@ def find_secrets(docs: DataFrame, charsets: tuple[Charset, ...] = CHARSETS, allo
     for rank, charset in enumerate(charsets, len(KNOWN)):
         df = _with_places(df, charset.kind, charset.pattern)
         harmless = " OR ".join(f"m.value RLIKE {_quoted(p)}" for p in allowed) or "false"
-        strings = f"transform(filter({charset.kind}, m -> NOT ({harmless})), m -> struct(m.start AS start, regexp_extract_all(m.value, '.', 0) AS chars))"
+        pieces = _between_placeholders(charset.kind, charset.window)
+        strings = f"transform(filter({pieces}, m -> NOT ({harmless})), m -> struct(m.start AS start, regexp_extract_all(m.value, '.', 0) AS chars))"
         parts = f"transform({strings}, m -> struct(m.start AS start, {_hot_part(charset)} AS hot))"
         random.append(f"transform(filter({parts}, m -> m.hot.last > 0), m -> struct(m.start + m.hot.first - {charset.window} AS start, "
                       f"{rank} AS rank, m.start + m.hot.last AS end, '{charset.kind}' AS kind))")
