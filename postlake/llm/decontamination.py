@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.llm.words import find_words, slices, window_hashes, window_starts, word_hashes
+from postlake.session import written
 
 MIN_TILE = 5
 MIN_COVERAGE = 0.8
@@ -80,53 +81,53 @@ def tiles(item: list, doc: list, min_tile: int) -> list[tuple[int, int, int]]:
     return found
 
 
-class _Items:
-    """A block of benchmark items with the hashes of their runs of ``min_tile`` words."""
-
-    def __init__(self, rows: list[tuple[int, str]], min_tile: int):
-        self.ids = [item for item, _ in rows]
-        self.words = [text.encode().split() for _, text in rows]
-        # An item shorter than a run is itself the run to look for.
-        self.sizes = sorted({min(len(w), min_tile) for w in self.words if w})
-        self.seeds = {}
-        sizes = np.array([len(w) for w in self.words], dtype=np.int64)
-        words = find_words(pa.array([text for _, text in rows], pa.string()))
-        owner = np.repeat(np.arange(len(rows)), sizes)
-        hashes = word_hashes(words)
-        for n in self.sizes:
-            starts = window_starts(words, n)
-            starts = starts[(sizes[owner[starts]] == n) | (n == min_tile)]
-            seeds = window_hashes(hashes, starts, n)
-            order = np.argsort(seeds, kind="stable")
-            self.seeds[n] = seeds[order], owner[starts][order]
-
-
-def _shared_seeds(texts: pa.Array, items: _Items) -> list[tuple[int, int]]:
-    """(row, item) pairs that share at least one seed."""
-    words = find_words(texts)
-    hashes, row_of = word_hashes(words), np.repeat(np.arange(len(texts)), np.diff(words.first))
-    pairs = set()
-    for n, (seeds, owner) in items.seeds.items():
-        starts = window_starts(words, n)
-        found = window_hashes(hashes, starts, n)
-        low = np.searchsorted(seeds, found)
-        hits = np.flatnonzero(seeds[np.minimum(low, len(seeds) - 1)] == found)
-        high = np.searchsorted(seeds, found[hits], side="right")
-        for row, a, b in zip(row_of[starts[hits]].tolist(), low[hits].tolist(), high.tolist()):
-            pairs.update((row, i) for i in owner[a:b].tolist())
-    return sorted(pairs)
-
-
-def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[int, str]]]:
-    """Benchmark items in blocks of a bounded number of words."""
-    block, size = [], 0
-    for row in benchmark.toLocalIterator():
-        if block and size + len(row.text) > 6 * block_words:
-            yield block
-            block, size = [], 0
-        block.append((row.item_id, row.text))
-        size += len(row.text)
-    yield block
+def _seeds(texts: DataFrame, sizes: list[int], key: str, longest_only: bool) -> DataFrame:
+    """(key, seed) hashes of the runs of words in every (key, text).
+
+    They are the different runs of each of the ``sizes``, or, with
+    ``longest_only``, all runs of the largest size that fits into the text.
+    """
+    schema = pa.schema([(key, pa.int64()), ("seed", pa.int64())])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, part in slices(batch.column(1)):
+                words = find_words(part)
+                hashes, n_words = word_hashes(words), np.diff(words.first)
+                row_of = np.repeat(np.arange(len(part)), n_words)
+                keys = batch.column(0).slice(at, len(part)).to_numpy()
+                for n, longer in zip(sizes, [*sizes[1:], None]):
+                    starts = window_starts(words, n)
+                    if longest_only and longer:
+                        starts = starts[n_words[row_of[starts]] < longer]
+                    rows, seeds = row_of[starts], window_hashes(hashes, starts, n)
+                    if not longest_only:
+                        order = np.lexsort((seeds, rows))
+                        rows, seeds = rows[order], seeds[order]
+                        new = np.ones(len(rows), dtype=bool)
+                        new[1:] = (rows[1:] != rows[:-1]) | (seeds[1:] != seeds[:-1])
+                        rows, seeds = rows[new], seeds[new]
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[rows]), pa.array(seeds.view(np.int64))], schema=schema)
+
+    return texts.select(key, "text").mapInArrow(scan, f"{key} long, seed long")
+
+
+def _compared(pairs: DataFrame, min_coverage: float, min_tile: int) -> DataFrame:
+    """Tile each (doc_id, text, item_id, item_text) and keep those with enough coverage."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, text, item_id, item_text in zip(*batch.columns):
+                words = item_text.as_py().encode().split()
+                runs = tiles(words, text.as_py().encode().split(), min(min_tile, len(words)))
+                coverage = sum(n for _, _, n in runs) / len(words)
+                if coverage >= min_coverage:
+                    rows.append({"doc_id": doc_id.as_py(), "item_id": item_id.as_py(), "coverage": coverage,
+                                 "tiles": [dict(zip(("item_start", "doc_start", "length"), run)) for run in runs]})
+            yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_MATCHES)
+
+    return pairs.select("doc_id", "text", "item_id", "item_text").mapInArrow(scan, _MATCHES)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE,
@@ -139,35 +140,26 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     count.  NULL and empty texts match nothing; repeated rows of either table
     give repeated or equal matches, and NULL ids stay NULL.
 
-    The benchmark is read in blocks of about ``block_words`` words, which bounds
-    what is sent to the tasks at once; all documents pass each block.
+    Documents and items are joined on hashes of their runs of ``min_tile``
+    words.  Up to ``block_words`` hashes of the benchmark are sent to all tasks;
+    more are joined by a shuffle.
     """
-    plain = docs.select("doc_id", plain_words(F.col("text")).alias("text"))
-    items = benchmark.select("item_id", plain_words(F.col("text")).alias("text")).filter("trim(text) <> ''").distinct()
-
-    def compare(block: list[tuple[int, str]]) -> DataFrame:
-        sent = docs.sparkSession.sparkContext.broadcast(block)
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = _Items(sent.value, min_tile)
-            for batch in batches:
-                rows = []
-                for at, texts in slices(batch.column(1)) if known.ids else []:
-                    for row, i in _shared_seeds(texts, known):
-                        words = known.words[i]
-                        runs = tiles(words, texts[row].as_py().encode().split(), min(min_tile, len(words)))
-                        coverage = sum(n for _, _, n in runs) / len(words)
-                        if coverage >= min_coverage:
-                            rows.append({"doc_id": batch.column(0)[at + row].as_py(), "item_id": known.ids[i], "coverage": coverage,
-                                         "tiles": [dict(zip(("item_start", "doc_start", "length"), run)) for run in runs]})
-                yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_MATCHES)
-
-        return plain.mapInArrow(scan, _MATCHES)
-
-    found = None
-    for block in _blocks(items, block_words):
-        found = compare(block) if found is None else found.union(compare(block))
-    return found
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", "text")
+    items = benchmark.select("item_id", F.trim(plain_words(F.col("text"))).alias("text")).filter("text <> ''").distinct()
+    items = written(items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text",
+                                 F.size(F.split("text", " ")).alias("n_words")))
+    run = F.least("n_words", F.lit(min_tile))
+    sizes = sorted(r.run for r in items.select(run.alias("run")).distinct().collect())  # min_tile numbers at most
+    known = written(_seeds(items, sizes, "item", longest_only=True))
+    if known.count() <= block_words:
+        known = F.broadcast(known)
+    found = _seeds(docs.select("doc", plain_words(F.col("text")).alias("text")), sizes, "doc", longest_only=False)
+    # A tile k times as long as a run holds k runs or more, so enough coverage takes this many shared runs.
+    enough = F.col("count") * run >= F.col("n_words") * min_coverage - 1e-6
+    pairs = found.join(known, "seed").groupBy("doc", "item").count().join(items.select("item", "n_words"), "item")
+    pairs = written(pairs.filter(enough).select("doc", "item"))
+    return _compared(docs.join(pairs, "doc").join(items.withColumnRenamed("text", "item_text"), "item")
+                     .withColumn("text", plain_words(F.col("text"))), min_coverage, min_tile)
 
 
 _ARROW_MATCHES = pa.schema([

@@ -52,6 +52,19 @@ def test_leaks(spark, docs_of):
     assert leaks(docs, benchmark.limit(0)) == leaks(docs.limit(0), benchmark) == {}
 
 
+def test_benchmark_stays_on_the_executors(spark, docs_of, monkeypatch, capsys):
+    items = [" ".join(f"w{i}x{k}" for k in range(6)) for i in range(30)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs, passes = docs_of(*items, "clean"), []
+    monkeypatch.setattr(type(docs), "toLocalIterator", None)
+    for n in (1, 30):
+        found = benchmark_leaks(docs, benchmark.filter(f"item_id < {n}"), block_words=1)
+        found.explain()
+        passes.append(capsys.readouterr().out.count("MapInArrow"))
+        assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(n)}
+    assert passes[0] == passes[1] > 0
+
+
 def test_documents_with_leaks_go(spark, docs_of, tmp_path):
     spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = docs_of("so one two three four five six", "clean text", (None, "kept"))
