@@ -1,7 +1,6 @@
 import os
 import sys
 import tempfile
-from datetime import datetime
 
 import pytest
 
@@ -9,7 +8,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 from postlake.session import build_session
-from postlake.sources.tables import CRAWLED_PAGES
 
 
 @pytest.fixture(scope="session")
@@ -39,19 +37,3 @@ def odd_root(data_dir):
 @pytest.fixture()
 def out_dir():
     return tempfile.mkdtemp(prefix="postlake-test-out-")
-
-
-def make_pages(spark, pages):
-    """Build a crawled_pages table from (page_id, html, extra) tuples; html may be str, bytes or None."""
-    rows = []
-    for i, item in enumerate(pages):
-        page_id, html = item[0], item[1]
-        extra = item[2] if len(item) > 2 else {}
-        body = html.encode("utf-8") if isinstance(html, str) else html
-        rows.append((
-            page_id, extra.get("fetched_url", f"https://social.example.com/posts/p-{page_id}"),
-            extra.get("source_file"), extra.get("status", 200),
-            extra.get("fetched_at", datetime(2025, 1, 1, 0, 0, i)),
-            extra.get("stored_at", datetime(2025, 1, 1, 0, 0, i)), body,
-        ))
-    return spark.createDataFrame(rows, CRAWLED_PAGES)

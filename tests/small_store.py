@@ -3,7 +3,7 @@
 import json
 from datetime import date, datetime
 
-from postlake.sources.tables import SCHEMAS
+from postlake.sources.tables import CRAWLED_PAGES, SCHEMAS
 
 SITE = "https://social.example.com"
 
@@ -75,3 +75,19 @@ def write_store(spark, root, campaigns=CAMPAIGNS, answers=()):
     for name, rows in tables.items():
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
     return str(root)
+
+
+def make_pages(spark, pages):
+    """Build a crawled_pages table from (page_id, html, extra) tuples; html may be str, bytes or None."""
+    rows = []
+    for i, item in enumerate(pages):
+        page_id, html = item[0], item[1]
+        extra = item[2] if len(item) > 2 else {}
+        body = html.encode("utf-8") if isinstance(html, str) else html
+        rows.append((
+            page_id, extra.get("fetched_url", f"https://social.example.com/posts/p-{page_id}"),
+            extra.get("source_file"), extra.get("status", 200),
+            extra.get("fetched_at", datetime(2025, 1, 1, 0, 0, i)),
+            extra.get("stored_at", datetime(2025, 1, 1, 0, 0, i)), body,
+        ))
+    return spark.createDataFrame(rows, CRAWLED_PAGES)

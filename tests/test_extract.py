@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import make_pages
+from small_store import make_pages
 from postlake.operators import extract as X
 from postlake.sources import tables as T
 
