@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from postlake.llm.pieces import PieceEncoder, id_lists, small_batches, tokenizer_path
+from postlake.llm.pieces import SLICE_BYTES, PieceEncoder, small_batches, tokenizer_path
+from postlake.llm.words import slices
 
 TOKENIZER = "word_bpe_49k.json"
 SHORT_WORD = 256
@@ -126,7 +127,7 @@ def _vocabulary(definition: str) -> BytePairs:
 def _encoder(definition: str) -> PieceEncoder:
     """The worker process's encoder, kept for its later tasks."""
     vocabulary = _vocabulary(definition)
-    return PieceEncoder(lambda pieces: [array("i", vocabulary.encode(p.decode())).tobytes() for p in pieces])
+    return PieceEncoder(lambda pieces: [array("i", vocabulary.encode(p)).tobytes() for p in pieces])
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -139,9 +140,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in small_batches(batches):
-            ids = _encoder(definition.value).encode(rows.column(1).to_pylist())
-            yield pa.record_batch([rows.column(0), id_lists(ids)], names=["doc_id", "ids"])
+        for rows in batches:
+            for at, texts in slices(rows.column(1), SLICE_BYTES):
+                yield pa.record_batch([rows.column(0).slice(at, len(texts)), _encoder(definition.value).encode(texts)], names=["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 

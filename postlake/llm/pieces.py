@@ -12,31 +12,44 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 MAX_PIECES = 1_000_000  # about 200 MB
+SLICE_BYTES = 4 << 20  # of text, encoded at once
 
 
 class PieceEncoder:
-    """Encodes texts to packed little-endian 32-bit ids, one piece at a time.
+    """Encodes texts one distinct piece at a time.
 
-    ``encode_pieces`` gives the packed ids of each piece of a list.  When the
-    store of results is full it starts again, which bounds its memory.
+    ``encode_pieces`` gives the packed little-endian 32-bit ids of each piece of
+    a list.  Results are kept in two halves: when the newer one is full, the
+    older one is let go, and pieces that are still in use have moved on by then.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[bytes]], Iterable[bytes]], max_pieces: int = MAX_PIECES):
-        self.encode_pieces, self.max_pieces, self.known = encode_pieces, max_pieces, {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The packed ids of every text; NULL has none."""
-        split = [(text or "").encode().split() for text in texts]
-        pieces = set().union(*split)
-        new = list(pieces - self.known.keys())
-        if len(self.known) + len(new) > self.max_pieces:
-            self.known.clear()
-            new = list(pieces)
-        if new:
-            self.known.update(zip(new, self.encode_pieces(new)))
-        return [b"".join(map(self.known.__getitem__, s)) for s in split]
+    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], max_pieces: int = MAX_PIECES):
+        self.encode_pieces, self.half, self.newer, self.older = encode_pieces, max_pieces // 2, {}, {}
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """The packed ids of distinct pieces."""
+        newer, older = self.newer, self.older
+        found = [newer.get(p) for p in pieces]
+        for i, piece in enumerate(pieces):
+            if found[i] is None and (ids := older.get(piece)) is not None:
+                found[i] = newer[piece] = ids
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(missing, self.encode_pieces([pieces[i] for i in missing]) if missing else (), strict=True):
+            found[i] = newer[pieces[i]] = ids
+        if len(newer) > self.half:
+            self.newer, self.older = {}, newer
+        return found
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of every text; NULL has none."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        pieces = split.flatten().dictionary_encode()
+        ids = id_lists(self._ids(pieces.dictionary.to_pylist())).take(pieces.indices)
+        ends = ids.offsets.take(pc.subtract(split.offsets, split.offsets[0]))
+        return pa.ListArray.from_arrays(ends, ids.values)
 
 
 def tokenizer_path(name: str) -> str:

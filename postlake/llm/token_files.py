@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postlake.llm.pieces import PieceEncoder, id_lists, small_batches, tokenizer_path
+from postlake.llm.pieces import SLICE_BYTES, PieceEncoder, tokenizer_path
+from postlake.llm.words import slices
 from postlake.session import work_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -43,9 +44,8 @@ def _encoder(definition: str) -> PieceEncoder:
 
     break_ids = ids_of(_BREAK)
 
-    def encode_pieces(pieces: list[bytes]) -> Iterator[bytes]:
+    def encode_pieces(texts: list[str]) -> Iterator[bytes]:
         """Pieces go through the tokenizer in one text, with a control character between them to tell them apart."""
-        texts = [p.decode() for p in pieces]
         joined = f" {_BREAK} ".join("" if _BREAK in t else t for t in texts)
         ids = ids_of(joined)
         cuts = np.flatnonzero(ids == break_ids[0])
@@ -55,6 +55,13 @@ def _encoder(definition: str) -> PieceEncoder:
     return PieceEncoder(encode_pieces)
 
 
+def _with_end(ids: pa.ListArray, end_id: int) -> pa.ListArray:
+    """Every list with ``end_id`` after its last element."""
+    ends = ids.offsets.to_numpy()
+    values = np.insert(ids.values.to_numpy(), ends[1:], np.int32(end_id))
+    return pa.ListArray.from_arrays(pa.array(ends + np.arange(len(ends), dtype=np.int32)), pa.array(values))
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
     """Write the token ids of every document, each followed by ``end_id``, to the new folder ``path``.
 
@@ -64,17 +71,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], dtype=np.int32).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        for rows in small_batches(batches):
-            ids = [packed + end for packed in _encoder(definition.value).encode(rows.column(1).to_pylist())]
-            sizes = np.array([len(packed) // 4 for packed in ids], dtype=np.int64)
-            ends = start + np.cumsum(sizes)
-            yield pa.record_batch([rows.column(0), pa.array(np.full(len(ids), part, dtype=np.int32)), pa.array(ends - sizes),
-                                   pa.array(sizes), id_lists(ids)], names=["doc_id", "part", "start_in_part", "n_tokens", "ids"])
-            start = int(ends[-1])
+        for rows in batches:
+            for at, texts in slices(rows.column(1), SLICE_BYTES):
+                ids = _with_end(_encoder(definition.value).encode(texts), end_id)
+                ends = start + ids.offsets.to_numpy().astype(np.int64)
+                yield pa.record_batch([rows.column(0).slice(at, len(ids)), pa.array(np.full(len(ids), part, dtype=np.int32)), pa.array(ends[:-1]),
+                                       pa.array(np.diff(ends)), ids], names=["doc_id", "part", "start_in_part", "n_tokens", "ids"])
+                start = int(ends[-1])
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(encode, _ROWS).write.options(**ORC_OPTIONS).orc(path)

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -46,10 +47,14 @@ def test_short_and_long_words_merge_alike(monkeypatch):
     assert [vocabulary.encode_word(w) for w in words] == short
 
 
-def test_full_store_starts_again():
-    encoder = pieces.PieceEncoder(lambda new: [p[:4] for p in new], max_pieces=2)
-    for text in ("aaaa bbbb", "cccc aaaa", "aaaa bbbb cccc dddd", None):
-        assert encoder.encode([text]) == [b"".join((text or "").encode().split())]
+def test_full_store_keeps_pieces_in_use():
+    asked = []
+    encoder = pieces.PieceEncoder(lambda new: asked.extend(new) or [p[:4].encode() for p in new], max_pieces=4)
+    texts = [f"same {word * 4} {word * 4}" for word in "abcdefgh"] + [None, "  same\n"]
+    for text in texts:
+        found = encoder.encode(pa.array(["drop", text], pa.string())[1:])
+        assert np.array(found[0].as_py(), dtype=np.int32).tobytes() == b"".join((text or "").encode().split())
+    assert asked.count("same") == 1 and len(encoder.newer) + len(encoder.older) <= 6
 
 
 def test_files_read_back_in_order(spark, docs_of, library, tmp_path):
