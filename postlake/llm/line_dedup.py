@@ -72,8 +72,9 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
 def _possible_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """(line_id, place, words) of the distinct lines that share one end with another one."""
     ends = distinct.select(F.xxhash64("line_id").alias("line_key"), F.explode("ends").alias("end"))
-    shared = ends.groupBy("end").count().filter("count > 1")
-    keys = ends.join(shared, "end", "left_semi").select("line_key").distinct()
+    # Few ends are shared; written first, they are sent to the lines, which stay in place.
+    shared = written(ends.groupBy("end").count().filter("count > 1").select("end"))
+    keys = written(ends.join(shared, "end", "left_semi").select("line_key").distinct())
     found = distinct.select("place", "line_id", F.xxhash64("line_id").alias("line_key")).join(keys, "line_key", "left_semi")
     by_doc = written(found.groupBy("place.doc").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted")))
     n_lines = by_doc.agg(F.sum(F.size("wanted"))).first()[0] or 0
@@ -120,15 +121,18 @@ def _marked(docs: DataFrame, min_words: int) -> DataFrame:
     """``docs`` (doc, doc_id, text, more) with the numbers of the lines to remove."""
     keyed = docs.select("doc", "doc_id", "text")
     lines = written(_lines(keyed, min_words))
-    distinct = written(lines.groupBy("line_id").agg(F.min("place").alias("place"), F.max("ends").alias("ends")))
-    near = _near_lines(_possible_lines(keyed, distinct), min_words)
-    stays = distinct.select("line_id", "place").join(near, "line_id", "left_anti").toDF("line_id", "first_place")
-    gone = (lines.select("line_id", "place").join(stays, "line_id", "left").filter("NOT place <=> first_place")
-            .groupBy("place.doc").agg(F.collect_set("place.line_no").alias("gone")))
+    distinct = written(lines.groupBy("line_id").agg(F.min("place").alias("place"), F.max("ends").alias("ends"), F.count("*").alias("n")))
+    near = written(_near_lines(_possible_lines(keyed, distinct), min_words)).withColumn("near", F.lit(True))
+    repeated = written(distinct.select("line_id", F.col("place").alias("first_place"), "n").join(near, "line_id", "left").filter("near OR n > 1"))
+    gone = (lines.select("line_id", "place").join(repeated, "line_id").filter("near OR NOT place <=> first_place")
+            .groupBy("place.doc").agg(F.sort_array(F.collect_set("place.line_no")).alias("gone")))
     return docs.join(gone, "doc", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
 
 
-_KEPT = "array_join(filter(split(text, '\\n'), (line, i) -> NOT array_contains(gone, i)), '\n')"
+# The lines between each two removed ones, in order; ``lines`` is bound once.
+_KEPT = """
+    get(transform(array(split(text, '\\n')), lines -> array_join(flatten(transform(array_append(gone, size(lines)), (next, i) ->
+        slice(lines, coalesce(get(gone, i - 1), -1) + 2, next - coalesce(get(gone, i - 1), -1) - 1))), '\n')), 0)"""
 
 
 def _keyed(docs: DataFrame, *more: Column) -> DataFrame:

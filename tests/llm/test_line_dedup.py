@@ -64,3 +64,9 @@ def test_other_columns_stay(spark, docs_of):
     kept = without_repeated_lines(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.doc_id, r.text, r.n_chars, r.gone) for r in kept.collect()) == [(0, "x\ny", 3, "q"), (1, "new", 3, "q")]
+
+
+def test_very_many_repeated_lines_in_one_text(docs_of):
+    lines = [f"line {i} of a very long list" for i in range(100_000)]
+    rows = remove_repeated_lines(docs_of("\n".join(lines), "\n".join([*lines, "end"]))).orderBy("doc_id").collect()
+    assert rows[1].n_lines == 100_001 and rows[1].text == "end"
