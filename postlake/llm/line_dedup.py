@@ -91,6 +91,9 @@ def _near_lines(lines: DataFrame, min_words: int) -> DataFrame:
     lines = written(lines.dropDuplicates(["line_id"]).withColumn("mark", F.expr(_MARK)))
     versions = (lines.select("line_id", "place", F.explode(F.expr(_VERSIONS.format(least=min_words))).alias("v"))
                 .select("line_id", "place", "v.version", "v.gap"))
+    # Most versions occur once; only their hashes are shuffled to find the others.
+    shared = written(versions.groupBy("version").count().filter("count > 1").select("version"))
+    versions = written(versions.join(shared, "version", "left_semi"))
     words = lines.select("line_id", "words")
 
     def compared(pairs: DataFrame) -> DataFrame:
@@ -124,8 +127,8 @@ def _marked(docs: DataFrame, min_words: int) -> DataFrame:
     distinct = written(lines.groupBy("line_id").agg(F.min("place").alias("place"), F.max("ends").alias("ends"), F.count("*").alias("n")))
     near = written(_near_lines(_possible_lines(keyed, distinct), min_words)).withColumn("near", F.lit(True))
     repeated = written(distinct.select("line_id", F.col("place").alias("first_place"), "n").join(near, "line_id", "left").filter("near OR n > 1"))
-    gone = (lines.select("line_id", "place").join(repeated, "line_id").filter("near OR NOT place <=> first_place")
-            .groupBy("place.doc").agg(F.sort_array(F.collect_set("place.line_no")).alias("gone")))
+    gone = written(lines.select("line_id", "place").join(repeated, "line_id").filter("near OR NOT place <=> first_place")
+                   .groupBy("place.doc").agg(F.sort_array(F.collect_set("place.line_no")).alias("gone")))
     return docs.join(gone, "doc", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
 
 
