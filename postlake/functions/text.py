@@ -37,6 +37,16 @@ def storage_key(c: Column) -> Column:
     return F.translate(F.replace(F.replace(c, F.lit("https://"), F.lit("")), F.lit("http://"), F.lit("")), "/", "_")
 
 
+def hashtags(text: Column) -> Column:
+    """The different hashtags of a text, lower-cased, without '#'.
+
+    A tag is a run of letters, combining marks, digits and underscores with a
+    letter in it.  '#' opens none after a letter, digit, underscore or '&'.
+    """
+    runs = F.regexp_extract_all(text, F.lit(r"(?<![\p{L}\p{Nd}_&])#([\p{L}\p{M}\p{Nd}_]+)"), F.lit(1))
+    return F.array_distinct(F.transform(F.filter(runs, lambda r: r.rlike(r"\p{L}")), F.lower))
+
+
 def is_post_url(url: Column, site: str | Column) -> Column:
     """Contains the site and one of the post path markers, case-sensitively."""
     marker = None

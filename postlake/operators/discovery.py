@@ -387,41 +387,59 @@ def dashboard_candidates(campaigns: DataFrame, requests: DataFrame, latest: Data
     return searched.unionByName(pasted).distinct()
 
 
-def pages_of(pages: DataFrame, ids: DataFrame) -> DataFrame:
-    """The pages whose page_id occurs in ``ids``.
+def latest_fetches(candidates: DataFrame, pages: DataFrame) -> DataFrame:
+    """The latest fetch, by (fetched_at, page_id), of every candidate URL that was ever fetched: fetched_url, page_id, fetched_at, status.
 
-    The ids are written first: the planner then knows their size and sends a
-    small set to the pages, whose bodies stay in place.
+    The URL must equal the fetched URL exactly.  Page bodies are not read.
     """
-    return pages.join(written(ids.select("page_id").distinct()), "page_id", "left_semi")
+    urls = written(candidates.select(F.col("url").alias("fetched_url")).distinct())
+    last = F.max_by(F.struct("page_id", "fetched_at", "status"), F.struct("fetched_at", "page_id")).alias("last")
+    return written(pages.select("fetched_url", "page_id", "fetched_at", "status").join(urls, "fetched_url", "left_semi")
+                   .groupBy("fetched_url").agg(last).select("fetched_url", "last.*"))
+
 
+def usable_pages(latest: DataFrame, pages: DataFrame) -> DataFrame:
+    """The pages of the ``latest`` fetches that gave a body with status 200.
+
+    They are written, so that the bodies of all stored pages are read once,
+    whatever is done with those that are wanted.
+    """
+    fetch = ["fetched_url", "page_id", "fetched_at"]
+    wanted = written(latest.filter("status = 200").select(fetch))
+    found = pages.filter((F.col("status") == 200) & (F.length("raw_html") > 0)).join(wanted, fetch, "left_semi")
+    return written(found)
 
-def attach_pages(candidates: DataFrame, pages: DataFrame) -> DataFrame:
+
+def attach_pages(candidates: DataFrame, latest: DataFrame, usable: DataFrame) -> DataFrame:
     """Each candidate (campaign_id, url) with the page_id of its latest fetch and whether it is usable.
 
-    The URL must equal the fetched URL exactly; a missing fetch gives page_id
-    NULL and fetched false.  The latest fetch by (fetched_at, page_id) is
-    usable with status 200 and a non-empty body.  It is found without reading
-    bodies, among the candidates' fetches only; then its body is looked at.
+    A URL that was never fetched has page_id NULL and fetched false.
     """
-    urls = written(candidates.select(F.col("url").alias("fetched_url")).distinct())
-    fetch = ("fetched_url", "page_id", "fetched_at")
-    latest = written(
-        pages.select(*fetch, "status").join(urls, "fetched_url", "left_semi")
-        .groupBy("fetched_url").agg(F.max_by(F.struct("page_id", "fetched_at", "status"), F.struct("fetched_at", "page_id")).alias("last"))
-        .select("fetched_url", "last.*")
-    )
-    usable = written(
-        pages.filter((F.col("status") == 200) & (F.length("raw_html") > 0)).select(*fetch)
-        .join(latest.filter("status = 200"), list(fetch), "left_semi").distinct()
-    )
-    found = latest.join(usable.withColumn("fetched", F.lit(True)), list(fetch), "left")
+    good = usable.select("fetched_url", "page_id", F.lit(True).alias("fetched")).distinct()
+    found = latest.select("fetched_url", "page_id").join(good, ["fetched_url", "page_id"], "left")
     return (
         candidates.join(found.withColumnRenamed("fetched_url", "url"), "url", "left")
         .select("campaign_id", "url", "page_id", F.coalesce("fetched", F.lit(False)).alias("fetched"))
     )
 
 
+def fetch_worklist(candidate_pages: DataFrame, pages: DataFrame) -> DataFrame:
+    """Candidate URLs without a usable page, with the campaigns that want them and what became of earlier attempts.
+
+    Columns: url, campaigns, attempts, last_status, last_attempt_at.  Attempts
+    are counted where the pages lie, so a URL that was tried very often is no
+    burden to a single task, and page bodies are not read.
+    """
+    missing = written(candidate_pages.filter(~F.col("fetched")).groupBy("url").agg(F.count_distinct("campaign_id").alias("campaigns")))
+    tries = (
+        pages.select(F.col("fetched_url").alias("url"), "page_id", "fetched_at", "status").join(missing.select("url"), "url", "left_semi")
+        .groupBy("url").agg(F.count(F.lit(1)).alias("attempts"), F.max_by(F.struct("status", "fetched_at"), F.struct("fetched_at", "page_id")).alias("last"))
+    )
+    return missing.join(tries, "url", "left").select(
+        "url", "campaigns", F.coalesce("attempts", F.lit(0).cast("long")).alias("attempts"),
+        F.col("last.status").alias("last_status"), F.col("last.fetched_at").alias("last_attempt_at"))
+
+
 # -- the same results stated in SQL (DuckDB, tables registered as views by name) ---------
 
 CAMPAIGN_TERMS_SQL = r"""

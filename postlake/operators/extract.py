@@ -7,8 +7,8 @@ post in the same task, so the job scales with the number of input splits.
 
 Profiles:
   standard  the main rules
-  extended  the folder run's rules: meta tags also match on name=, a
-            description meta fallback, string authors taken from lists
+  extended  the folder run's rules: name= meta tags where no property= tag
+            has content, a description meta fallback, string authors taken from lists
   minimal   the dashboard's fallback reader: whole scripts only, the last body
             wins, plain integer counters, URL from the canonical link only
 """
@@ -63,6 +63,11 @@ def scan(pages: DataFrame, keep: tuple[str, ...] = PAGE_KEEP, html_col: str = "r
     return with_markup(spread(pages.select(*cols)), html_col=html_col)
 
 
+def filled_url(posts: DataFrame) -> DataFrame:
+    """Posts with an empty url replaced by the fetched URL."""
+    return posts.withColumn("url", F.coalesce(F.nullif(F.col("url"), F.lit("")), F.col("fetched_url")))
+
+
 # -- JSON-LD and the posting -------------------------------------------------------
 
 def _is_posting(o: Expr) -> Expr:
@@ -101,20 +106,16 @@ def jsonld_table(docs: DataFrame) -> DataFrame:
 
 # -- head fallbacks -----------------------------------------------------------------
 
-def meta_content(key: str, by_name: bool = False) -> Expr:
-    """Content of the first meta whose property (or, with by_name, property or name) is key, if non-empty."""
-    k = V.sql_string(key)
-
-    def test(m: Expr) -> Expr:
-        hit = f"{m}.property = {k} OR {m}.name = {k}" if by_name else f"{m}.property = {k}"
-        return f"coalesce({hit}, false)"
+def _first_content(attribute: str, key: str) -> Expr:
+    """Content of the first meta tag with this attribute value, if non-empty."""
+    hit = lam(lambda m: f"coalesce({m}.{attribute} = {V.sql_string(key)}, false)")
+    return f"nullif(get(filter(doc.metas, {hit}), 0).content, '')"
 
-    return f"nullif(get(filter(doc.metas, {lam(test)}), 0).content, '')"
 
-
-def meta_named(name: str) -> Expr:
-    k = V.sql_string(name)
-    return f"nullif(get(filter(doc.metas, {lam(lambda m: f'coalesce({m}.name = {k}, false)')}), 0).content, '')"
+def meta_content(key: str, by_name: bool = False) -> Expr:
+    """Content of the first meta whose property is key; with by_name, one whose name is key fills a missing or empty one."""
+    found = _first_content("property", key)
+    return f"coalesce({found}, {_first_content('name', key)})" if by_name else found
 
 
 def head_fields(by_name: bool = False) -> dict[str, Expr]:
@@ -195,6 +196,23 @@ def last_value(cs: Expr, pred) -> Expr:
     return f"try_element_at(filter({cs}, {lam(pred)}), -1).value"
 
 
+def comments_under(p: Expr) -> Expr:
+    """The posting's comments as ARRAY<STRUCT<pos, commenter, text, date, likes>>, by the rules for the posting itself.
+
+    A single object counts as a list of one.  Elements that are no objects are
+    skipped but counted in pos; replies inside a comment are not opened.
+    """
+    def one(c: Expr, i: Expr) -> Expr:
+        written = V.text(V.first_nonempty(V.field(c, "datePublished"), V.field(c, "uploadDate")))
+        return (
+            f"CASE WHEN {V.is_object(c)} THEN named_struct('pos', {i}, 'commenter', {author(c)},"
+            f" 'text', {V.text(V.first_nonempty(V.field(c, 'text')))}, 'date_published', {let(written, D.normalize_date)},"
+            f" 'likes', CAST(coalesce({let(counters(c), lambda cs: last_value(cs, is_like))}, 0) AS BIGINT)) END"
+        )
+
+    return f"array_compact(transform({V.as_list(V.field(p, 'comment'))}, {lam(one, 2)}))"
+
+
 def is_like(c: Expr) -> Expr:
     return f"coalesce(contains(lower({c}.type), 'like'), false)"
 
@@ -228,13 +246,16 @@ def jsonld_authors(objs: Expr) -> Expr:
     return f"transform(filter({objs}, {objects_only}), {lam(one)})"
 
 
-def post_columns(df: DataFrame, profile: str = "standard", count_reposts: bool = False) -> DataFrame:
-    """Post fields from ``doc`` and ``posting`` (see ``with_posting``) under the standard or extended rules."""
+def post_columns(df: DataFrame, profile: str = "standard", count_reposts: bool = False, comments_too: bool = False) -> DataFrame:
+    """Post fields from ``doc`` and ``posting`` (see ``with_posting``) under the standard or extended rules.
+
+    With ``comments_too``, ``comment_list`` holds the comments under the post.
+    """
     extended = profile == "extended"
     head = head_fields(by_name=extended)
     description_meta = head["og_description"]
     if extended:
-        description_meta = f"coalesce({description_meta}, {meta_named('description')})"
+        description_meta = f"coalesce({description_meta}, {_first_content('name', 'description')})"
     p = "posting"
     staged = (
         df.withColumn("_counters", F.expr(counters(p)))
@@ -274,17 +295,20 @@ def post_columns(df: DataFrame, profile: str = "standard", count_reposts: bool =
         "counter_reposts": f"CAST({last_value('_counters', is_share)} AS BIGINT)",
         "text_likes": f"CAST({text_count('doc.text', TEXT_LIKES)} AS BIGINT)",
         "text_comments": f"CAST({text_count('doc.text', TEXT_COMMENTS)} AS BIGINT)",
+        "n_objects": f"CAST(size(filter(doc.jsonld, {lam(lambda x: f'{x}.kind = \'object\'')})) AS INT)",
         "raw_jsonld": f"transform(doc.jsonld, {lam(lambda x: f'{x}.json')})",
         "jsonld_authors": jsonld_authors("objs"),
         "bad_jsonld": "doc.bad_jsonld",
         "raw_date": "_raw_date",
     }
+    if comments_too:
+        exprs["comment_list"] = comments_under(p)
     passthrough = [c for c in df.columns if c not in ("doc", "objs", "posting")]
     return staged.select(*passthrough, *[F.expr(e).alias(name) for name, e in exprs.items()])
 
 
 def parse_posts(pages: DataFrame, profile: str = "standard", count_reposts: bool = False,
-                keep: tuple[str, ...] = PAGE_KEEP, html_col: str = "raw_html") -> DataFrame:
+                keep: tuple[str, ...] = PAGE_KEEP, html_col: str = "raw_html", comments_too: bool = False) -> DataFrame:
     """One post record per page, never failing on bad markup or JSON.
 
     Callers pass usable pages (see ``usable``).  Besides the record columns
@@ -294,7 +318,7 @@ def parse_posts(pages: DataFrame, profile: str = "standard", count_reposts: bool
     if profile == "minimal":
         return parse_posts_minimal(pages, keep=keep, html_col=html_col)
     docs = scan(pages, keep=keep, html_col=html_col)
-    return post_columns(with_posting(docs), profile=profile, count_reposts=count_reposts)
+    return post_columns(with_posting(docs), profile=profile, count_reposts=count_reposts, comments_too=comments_too)
 
 
 # -- minimal profile ---------------------------------------------------------------

@@ -22,6 +22,7 @@ import json
 import math
 import re
 import sys
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -45,6 +46,9 @@ JSONLD_TYPE = "application/ld+json"
 # Elements whose text is not part of the visible page text.
 HIDDEN_TEXT_ELEMENTS = ("script", "style", "template")
 
+# Elements that hold text and character references only; tags inside them are text.
+TEXT_ONLY_ELEMENTS = ("title", "textarea")
+
 # Elements that never have content, so they are closed as soon as they open.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link menuitem meta param source track wbr".split()
@@ -104,6 +108,9 @@ class _PageScanner(HTMLParser):
     that name; one with no open match is ignored, so unclosed tags hide nothing.
     """
 
+    # Newer tokenizers treat text-only elements by themselves; here it is always done below.
+    RCDATA_CONTENT_ELEMENTS = ()
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.stack: list[str] = []
@@ -117,9 +124,8 @@ class _PageScanner(HTMLParser):
         self.scripts: list[str] = []
         self.in_jsonld = False
         self.script_buf: list[str] = []
-        self.title_state = 0  # 0 not seen, 1 inside the first title, 2 done
-        self.title_children: list[str | None] = []
-        self.title_depth = 0
+        self.title: str | None = None
+        self.titles_seen = 0
 
     # text runs -------------------------------------------------------------
     def _flush(self) -> None:
@@ -127,8 +133,8 @@ class _PageScanner(HTMLParser):
             return
         data = "".join(self.pending)
         self.pending = []
-        if self.title_state == 1 and len(self.stack) == self.title_depth:
-            self.title_children.append(data)
+        if self.titles_seen == 1 and self.stack[-1:] == ["title"]:
+            self.title = data
         if self.in_jsonld:
             self.script_buf.append(data)
         elif self.hidden_depth == 0:
@@ -136,14 +142,9 @@ class _PageScanner(HTMLParser):
             if stripped:
                 self.text_nodes.append(stripped)
 
-    def _child_markup(self) -> None:
-        if self.title_state == 1 and len(self.stack) == self.title_depth:
-            self.title_children.append(None)
-
     # tags ------------------------------------------------------------------
     def handle_starttag(self, tag, attrs):
         self._flush()
-        self._child_markup()
         amap = {}
         for k, v in attrs:
             amap[k] = "" if v is None else v
@@ -166,14 +167,15 @@ class _PageScanner(HTMLParser):
         if tag == "script" and amap.get("type") == JSONLD_TYPE:
             self.in_jsonld = True
             self.script_buf = []
-        if tag == "title" and self.title_state == 0:
-            self.title_state = 1
-            self.title_depth = len(self.stack)
+        if tag in TEXT_ONLY_ELEMENTS:
+            self.titles_seen += tag == "title"
+            self.set_cdata_mode(tag)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID_ELEMENTS:
             self.handle_endtag(tag)
+            self.clear_cdata_mode()
 
     def handle_endtag(self, tag):
         self._flush()
@@ -186,17 +188,14 @@ class _PageScanner(HTMLParser):
             if top == "script" and self.in_jsonld:
                 self.in_jsonld = False
                 self.scripts.append("".join(self.script_buf))
-            if top == "title" and self.title_state == 1 and len(self.stack) < self.title_depth:
-                self.title_state = 2
             if top == tag:
                 break
 
     def handle_data(self, data):
-        self.pending.append(data)
+        self.pending.append(unescape(data) if self.cdata_elem in TEXT_ONLY_ELEMENTS else data)
 
     def handle_comment(self, data):
         self._flush()
-        self._child_markup()
 
     def handle_decl(self, decl):
         self._flush()
@@ -209,17 +208,13 @@ class _PageScanner(HTMLParser):
 
     def finish(self) -> None:
         self.close()
+        if self.cdata_elem in TEXT_ONLY_ELEMENTS and self.rawdata:
+            self.handle_data(self.rawdata)  # never closed, so the rest of the page is its text
         self._flush()
         if self.in_jsonld:
             self.in_jsonld = False
             self.scripts.append("".join(self.script_buf))
 
-    @property
-    def title(self) -> str | None:
-        if len(self.title_children) == 1 and self.title_children[0] is not None:
-            return self.title_children[0]
-        return None
-
 
 def _clean(value):
     """JSON value with NaN and infinities replaced by null, so any JSON reader accepts it."""

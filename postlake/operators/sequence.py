@@ -16,6 +16,19 @@ from pyspark.sql import functions as F
 from postlake.session import written
 
 
+def latest_rows(rows: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame:
+    """The row with the greatest ``order`` for every ``key``, rows without a key left out.
+
+    The winners are found from these columns alone, so whole rows are moved
+    once at most, and not at all while the winners are few.  ``rows`` is read
+    twice and should be a stored table; rows equal in ``key`` and ``order`` all stay.
+    """
+    keyed = rows.filter(F.col(key).isNotNull())
+    best = written(keyed.groupBy(key).agg(F.max(F.struct(*order)).alias("best")))
+    winner = best.select(F.col(key).alias("_key"), "best")
+    return keyed.join(winner, (F.col(key) == F.col("_key")) & F.struct(*order).eqNullSafe(F.col("best")), "left_semi")
+
+
 def sequence_within_key(df: DataFrame, key: str, order: tuple[str, ...], carry: tuple[str, ...] = (),
                         partitions: int | None = None) -> DataFrame:
     """Add ``seq_no`` (1-based position of the row within its key by ``order``) and

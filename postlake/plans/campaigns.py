@@ -31,7 +31,7 @@ class CampaignPlan:
     _memo: dict = field(default_factory=dict)
 
     # Intermediates that are written, since several later steps use them.
-    WRITTEN = frozenset({"slug_arrays", "dash_cands", "cand_pages"})
+    WRITTEN = frozenset({"slug_arrays", "dash_cands", "cands", "cand_pages"})
 
     def _get(self, name: str, build):
         """Build an intermediate once."""
@@ -86,7 +86,7 @@ class CampaignPlan:
 
     @property
     def candidates(self) -> DataFrame:
-        return self.dashboard_candidates.unionByName(self.keyword_candidates())
+        return self._get("cands", lambda: self.dashboard_candidates.unionByName(self.keyword_candidates()))
 
     @property
     def dashboard_pages(self) -> DataFrame:
@@ -96,16 +96,22 @@ class CampaignPlan:
 
     @property
     def candidate_pages(self) -> DataFrame:
-        return self._get("cand_pages", lambda: DS.attach_pages(self.candidates, self.pages))
+        return self._get("cand_pages", lambda: DS.attach_pages(self.candidates, self.latest_fetches, self.usable_pages))
+
+    @property
+    def latest_fetches(self) -> DataFrame:
+        return self._get("latest_fetches", lambda: DS.latest_fetches(self.candidates, self.pages))
+
+    @property
+    def usable_pages(self) -> DataFrame:
+        """The pages that some candidate fetched, read once from the store."""
+        return self._get("usable_pages", lambda: DS.usable_pages(self.latest_fetches, self.pages))
 
     # posts -------------------------------------------------------------------------
     @property
     def parsed(self) -> DataFrame:
-        """Standard-profile posts of every page a dashboard candidate fetched, parsed once per page."""
-        return self._get("parsed", lambda: self._parsed(self.dashboard_pages))
-
-    def _parsed(self, candidates: DataFrame) -> DataFrame:
-        return X.parse_posts(DS.pages_of(self.pages, candidates.filter("fetched")))
+        """Standard-profile posts of every page that some candidate fetched, parsed once per page."""
+        return self._get("parsed", lambda: X.parse_posts(self.usable_pages))
 
     @property
     def params(self) -> DataFrame:
@@ -114,14 +120,14 @@ class CampaignPlan:
     @property
     def posts(self) -> DataFrame:
         """Fetched candidates of dashboard campaigns with their post and campaign parameters."""
-        return self._get("posts", lambda: self._with_posts(self.dashboard_pages, self.parsed))
+        return self._get("posts", lambda: self._with_posts(self.dashboard_pages))
 
     @property
     def all_posts(self) -> DataFrame:
         """The same for all campaigns, keyword runs included."""
-        return self._get("all_posts", lambda: self._with_posts(self.candidate_pages, self._parsed(self.candidate_pages)))
+        return self._get("all_posts", lambda: self._with_posts(self.candidate_pages))
 
-    def _with_posts(self, candidates: DataFrame, parsed: DataFrame) -> DataFrame:
+    def _with_posts(self, candidates: DataFrame) -> DataFrame:
         """Fetched candidates joined to their posts.
 
         url is the post's url, or the candidate URL when empty; candidate_url
@@ -129,7 +135,7 @@ class CampaignPlan:
         """
         joined = (
             candidates.filter("fetched").select("campaign_id", F.col("url").alias("candidate_url"), "page_id")
-            .join(parsed.drop("fetched_url"), "page_id")
+            .join(self.parsed.drop("fetched_url"), "page_id")
             .withColumn("url", F.coalesce(F.nullif(F.col("url"), F.lit("")), F.col("candidate_url")))
             .join(self.params, "campaign_id")
         )

@@ -23,9 +23,19 @@ from postlake.operators import metrics as M
 from postlake.operators import records as RC
 from postlake.operators import sequence as SQ
 from postlake.operators.search import search_corpus
+from postlake.operators.sequence import latest_rows
 from postlake.plans.campaigns import CampaignPlan
-from postlake.plans.runs import current_master, ingest_folder, run_campaigns, run_keywords
-from postlake.session import work_dir
+from postlake.plans.runs import (
+    RECORD_FIELDS,
+    ingest_folder,
+    rebuild_master,
+    run_all,
+    run_campaigns,
+    run_keywords,
+    update_master,
+    update_record_store,
+)
+from postlake.session import work_dir, written
 from postlake.sources import sinks as SK
 from postlake.sources import tables as T
 from postlake.streaming.ingest import ingest_page_stream, parse_page_stream
@@ -45,11 +55,6 @@ def _posts(spark: SparkSession, root: str, profile: str = "standard", count_repo
     return X.parse_posts(X.usable(T.crawled_pages(spark, root)), profile=profile, count_reposts=count_reposts)
 
 
-def _filled(posts: DataFrame) -> DataFrame:
-    """Posts with an empty url replaced by the fetched URL."""
-    return posts.withColumn("url", F.coalesce(F.nullif(F.col("url"), F.lit("")), F.col("fetched_url")))
-
-
 def _latest_per_url(posts: DataFrame) -> DataFrame:
     """One post per non-NULL url: the fetch with the greatest (fetched_at, page_id)."""
     keyed = posts.filter(F.col("url").isNotNull())
@@ -203,14 +208,14 @@ def engagement_averages(spark: SparkSession, root: str) -> DataFrame:
 def company_window_kpis(spark: SparkSession, root: str, names=("Quillmark Analytics",),
                         slugs=("quillmark-analytics",), start: str = "2025-03-01", end: str = "2025-08-31") -> DataFrame:
     """KPIs of one company's posts in a date window; every fetch counts."""
-    posts = M.with_engagement(_filled(_posts(spark, root)))
+    posts = M.with_engagement(X.filled_url(_posts(spark, root)))
     kept = FL.filter_date_range(FL.filter_by_company(posts, list(names), list(slugs)), start, end)
     return M.kpis(kept).select(*M.TOTALS, *M.AVERAGES)
 
 
 def monthly_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Engagement of distinct posts (latest fetch per url) by UTC month of publication."""
-    posts = _filled(_posts(spark, root)).select("url", "page_id", "fetched_at", "date_published", "likes", "comments")
+    posts = X.filled_url(_posts(spark, root)).select("url", "page_id", "fetched_at", "date_published", "likes", "comments")
     latest = M.with_engagement(_latest_per_url(posts))
     month = F.trunc(F.expr(D.utc_time("date_published")).cast("date"), "month")
     return latest.withColumn("month", month).groupBy("month").agg(
@@ -227,7 +232,7 @@ def author_engagement(spark: SparkSession, root: str) -> DataFrame:
     Columns: author (normalized; '' when unknown), posts, likes, comments, engagement (zero-filled sums)
     and avg_engagement (rounded to one decimal, ties to even).
     """
-    posts = _filled(_posts(spark, root)).select("url", "page_id", "fetched_at", "author", "likes", "comments")
+    posts = X.filled_url(_posts(spark, root)).select("url", "page_id", "fetched_at", "author", "likes", "comments")
     latest = M.with_engagement(_latest_per_url(posts))
     return latest.groupBy(TX.normalize(F.col("author")).alias("author")).agg(
         F.count(F.lit(1)).cast("bigint").alias("posts"),
@@ -238,20 +243,58 @@ def author_engagement(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _by_activity(posts: DataFrame) -> DataFrame:
+    """Posts with the activity_id of their URL: the digits after its last 'activity-', 'activity:' or 'activity/', before any '?' or '#'."""
+    path = F.regexp_extract("url", r"^[^?#]*", 0)
+    return posts.withColumn("activity_id", F.regexp_extract(path, r"(?s)^.*activity[-:/]([0-9]+)", 1)).filter("activity_id <> ''")
+
+
 def post_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One record per post, however many URLs lead to it, so its engagement counts once.
 
-    A post is known by its activity id: the digits after the last 'activity-', 'activity:' or 'activity/'
-    of its URL, before any '?' or '#'.  The latest usable fetch gives the whole record.  Posts without
-    an activity id are left out.
+    A post is known by the activity id of its URL.  The latest usable fetch gives
+    the whole record.  Posts without an activity id are left out.
     """
-    path = F.regexp_extract("url", r"^[^?#]*", 0)
-    posts = M.with_engagement(_filled(_posts(spark, root)).withColumns({f"raw_{c}": F.col(c) for c in ("likes", "comments")}))
+    posts = M.with_engagement(X.filled_url(_posts(spark, root)).withColumns({f"raw_{c}": F.col(c) for c in ("likes", "comments")}))
     fields = ("page_id", "fetched_at", "url", "title", "author", "content", F.col("raw_likes").alias("likes"),
               F.col("raw_comments").alias("comments"), "date_published", "engagement")
-    keyed = posts.select(F.regexp_extract(path, r"(?s)^.*activity[-:/]([0-9]+)", 1).alias("activity_id"), *fields)
+    keyed = _by_activity(posts).select("activity_id", *fields)
     latest = F.max_by(F.struct(*keyed.columns[1:]), F.struct("fetched_at", "page_id")).alias("post")
-    return keyed.filter("activity_id <> ''").groupBy("activity_id").agg(latest).select("activity_id", "post.*")
+    return keyed.groupBy("activity_id").agg(latest).select("activity_id", "post.*")
+
+
+def _comments(spark: SparkSession, root: str) -> DataFrame:
+    """The comments under each post with the post's author, from the latest usable fetch of the post."""
+    parsed = X.parse_posts(X.usable(T.crawled_pages(spark, root)), comments_too=True)
+    posts = written(_by_activity(X.filled_url(parsed)).select("activity_id", "page_id", "fetched_at", "author", "comment_list"))
+    latest = latest_rows(posts, "activity_id", ("fetched_at", "page_id"))
+    return latest.select("activity_id", "page_id", "author", F.explode("comment_list").alias("c")).select(
+        "activity_id", F.col("c.pos").cast("int").alias("pos"), "page_id", "author", "c.commenter", "c.text", "c.date_published", "c.likes")
+
+
+def post_comments(spark: SparkSession, root: str) -> DataFrame:
+    """The comments under each post, in the order of its page; see ``extract.comments_under``."""
+    return _comments(spark, root).drop("author")
+
+
+def commenter_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per commenter: comments, distinct posts and distinct accounts commented on, and likes of the comments.
+
+    People are told apart by normalized name alone.  Distinct counts are
+    aggregated by name and post first, so a busy commenter is no burden to a single task.
+    """
+    comments = _comments(spark, root).withColumns({"commenter": TX.normalize(F.col("commenter")), "account": TX.normalize(F.col("author"))})
+    return comments.filter("commenter <> ''").groupBy("commenter").agg(
+        F.count(F.lit(1)).alias("comments"), F.count_distinct("activity_id").alias("posts"),
+        F.count_distinct(F.nullif(F.col("account"), F.lit(""))).alias("accounts"), F.sum("likes").alias("likes"),
+    )
+
+
+def hashtag_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, likes, comments and engagement per hashtag; each post counts once for each different tag in its content."""
+    posts = post_dedup(spark, root).select(F.explode(TX.hashtags(F.col("content"))).alias("hashtag"), "likes", "comments", "engagement")
+    total = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("likes", "comments", "engagement")]
+    return posts.groupBy("hashtag").agg(F.count(F.lit(1)).alias("posts"), *total)
 
 
 def post_url_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -276,7 +319,7 @@ def post_url_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def engagement_history(spark: SparkSession, root: str) -> DataFrame:
     """Each fetch of each url in fetch order, with its number and the change since the previous fetch."""
-    posts = _filled(_posts(spark, root)).filter(F.col("url").isNotNull()).select(
+    posts = X.filled_url(_posts(spark, root)).filter(F.col("url").isNotNull()).select(
         "url", "page_id", "fetched_at", "likes", "comments"
     )
     seq = SQ.sequence_within_key(posts, key="url", order=("fetched_at", "page_id"), carry=("likes", "comments"))
@@ -371,6 +414,12 @@ def candidate_pages(spark: SparkSession, root: str) -> DataFrame:
     return _plan(spark, root).candidate_pages
 
 
+def fetch_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Every candidate URL of any campaign that still lacks a usable page, with its earlier attempts."""
+    plan = _plan(spark, root)
+    return DS.fetch_worklist(plan.candidate_pages, plan.pages)
+
+
 def company_posts(spark: SparkSession, root: str) -> DataFrame:
     """Fetched campaign posts that look authored by the campaign's companies."""
     return _plan(spark, root).company_posts()
@@ -407,7 +456,7 @@ def company_engagement_comparison(spark: SparkSession, root: str) -> DataFrame:
 def corpus_search(spark: SparkSession, root: str) -> DataFrame:
     """Answer campaign requests from the parsed corpus instead of a web search."""
     p = _plan(spark, root)
-    corpus = _latest_per_url(_filled(_posts(spark, root)).select(
+    corpus = _latest_per_url(X.filled_url(_posts(spark, root)).select(
         "url", "page_id", "fetched_at", "title", "content", "description", "likes", "comments"))
     requests = p.dashboard_requests.join(p.campaigns.select("campaign_id", "results_per_search"), "campaign_id")
     return search_corpus(corpus, requests)
@@ -417,16 +466,14 @@ def corpus_search(spark: SparkSession, root: str) -> DataFrame:
 
 def master_rows(spark: SparkSession, root: str, shape: str = "keyword") -> DataFrame:
     """Parsed posts of usable pages projected to one of the master row shapes."""
-    return MS.master_rows(_filled(_posts(spark, root)), shape, keep=("page_id",))
+    return MS.master_rows(X.filled_url(_posts(spark, root)), shape, keep=("page_id",))
 
 
 def master_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fold keyword-shaped rows of every usable fetched page into the stored master; write a new version."""
-    posts = _filled(_posts(spark, root)).filter(F.col("fetched_url").isNotNull())
+    posts = X.filled_url(_posts(spark, root)).filter(F.col("fetched_url").isNotNull())
     incoming = MS.master_rows(posts, "keyword", keep=("fetched_at", "page_id"))
-    base = _out(spark, out)
-    updated = MS.upsert(current_master(spark, root, base), incoming, "keyword")
-    return spark.read.schema(T.MASTER).parquet(SK.write_version(updated, f"{base}/master"))
+    return update_master(spark, root, _out(spark, out), incoming, "keyword", "upsert").drop("last_run")
 
 
 def master_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -469,10 +516,34 @@ def page_archive(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 def record_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The latest full parsed record per storage key of fetched pages; written with its JSON-LD."""
-    posts = _filled(_posts(spark, root)).filter(F.col("fetched_url").isNotNull())
-    records = RC.record_archive(posts)
-    path = SK.write_keyed(records, f"{_out(spark, out)}/record_archive", "storage_key", RC.RECORD_ARCHIVE)
-    return spark.read.schema(RC.RECORD_ARCHIVE).parquet(path).drop("raw_jsonld", "fetched_at")
+    base = _out(spark, out)
+    fetched = T.crawled_pages(spark, root).filter(F.col("fetched_url").isNotNull())
+    records = written(RC.page_records(X.filled_url(X.parse_posts(X.usable(fetched)))))
+    path = SK.write_keyed(records, f"{base}/record_archive", "storage_key", RC.RECORD_STORE, order=RC.RECORD_ORDER)
+    return spark.read.schema(RC.RECORD_STORE).parquet(path).select(
+        "storage_key", "page_id", "url", "title", "content", "likes", "comments", "author", "date_published", "images")
+
+
+def record_store_update(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One store of full post records over saved record files, fetched pages and folder files: the latest per storage key.
+
+    Records are kept whole, whatever the order in which they arrive; the store
+    itself also holds description, shared URL, JSON-LD and source.
+    """
+    return update_record_store(spark, root, _out(spark, out)).select(
+        "storage_key", "record_time", "page_id", "url", "title", "author", "content", "likes", "comments", "date_published", "images")
+
+
+def master_rebuild(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """A new master from the saved records alone, so that a lost or corrupt one needs no new fetches."""
+    return rebuild_master(spark, root, _out(spark, out)).select(*MS.SHAPES["keyword"])
+
+
+def run_json_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each usable page's full post record as one JSON object, its JSON-LD nested; also written as a JSON set."""
+    posts = written(X.filled_url(_posts(spark, root)).select("page_id", "n_jsonld", "n_objects", *RECORD_FIELDS))
+    SK.write_json_set(posts.select(*RECORD_FIELDS), f"{_out(spark, out)}/run_records")
+    return posts.select("page_id", "url", "n_jsonld", "n_objects", SK.record_json(list(RECORD_FIELDS)).alias("record"))
 
 
 def saved_record_import(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -480,7 +551,7 @@ def saved_record_import(spark: SparkSession, root: str, out: str | None = None)
     files = T.record_files(spark, root)
     base = _out(spark, out)
     SK.write_table(RC.record_quarantine(files), f"{base}/record_quarantine")
-    return spark.read.parquet(SK.write_table(RC.import_records(files), f"{base}/records"))
+    return spark.read.parquet(SK.write_table(RC.import_records(files), f"{base}/records")).drop("raw_jsonld")
 
 
 # -- runs ---------------------------------------------------------------------------------------
@@ -492,7 +563,7 @@ def keyword_run(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 def folder_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Folder run end to end; returns the updated master and writes records, run JSON and a master version."""
-    return ingest_folder(spark, root, _out(spark, out))
+    return ingest_folder(spark, root, _out(spark, out)).drop("last_run")
 
 
 def campaign_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -500,6 +571,12 @@ def campaign_run(spark: SparkSession, root: str, out: str | None = None) -> Data
     return run_campaigns(spark, root, _out(spark, out))
 
 
+def successive_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The folder, keyword and dashboard runs on one master; each row names the last run that wrote it, or 'stored'."""
+    return run_all(spark, root, _out(spark, out)).select(
+        "url", "title", "author", "content", "likes", "comments", "date_published", F.coalesce("last_run", F.lit("stored")).alias("last_run"))
+
+
 def page_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Streams stored pages into the master by URL, restart-safe; returns the master after catching up."""
     base = _out(spark, out)

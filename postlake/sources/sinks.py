@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postlake.session import written
+
 VERSION_PREFIX = "version="
 
 
@@ -103,16 +105,40 @@ def write_version(df: DataFrame, base: str, version: int | None = None, fmt: str
 
 def write_keyed(df: DataFrame, base: str, key: str, schema: StructType,
                 order: tuple[str, ...] = ("fetched_at", "page_id")) -> str:
-    """Keep one row per key across runs, the one that is greatest by ``order`` wherever it came from."""
-    rows = read_current(df.sparkSession, base, schema).unionByName(df.select(*schema.fieldNames()))
-    fields = [c for c in schema.fieldNames() if c != key]
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*fields), F.struct(*order)).alias("row")).select(key, "row.*")
-    return write_version(latest.select(*schema.fieldNames()), base)
+    """Keep one row per key across runs, the one that is greatest by ``order`` wherever it came from.
+
+    Winners are chosen by key and order alone, so whole rows are moved once at
+    most.  ``df`` is read twice; its rows differ in ``key`` or ``order``.
+    """
+    stored = read_current(df.sparkSession, base, schema).select(*schema.fieldNames())
+    place = F.struct(*order)
+    chances = stored.select(F.col(key).alias("_key"), place.alias("best"), F.lit(False).alias("incoming")).unionByName(
+        df.select(F.col(key).alias("_key"), place.alias("best"), F.lit(True).alias("incoming")))
+    winners = written(chances.groupBy("_key").agg(F.max(F.struct("best", "incoming")).alias("row")).select("_key", "row.*"))
+
+    def winning(rows: DataFrame, incoming: bool) -> DataFrame:
+        own = winners.filter(F.col("incoming") == incoming)
+        return rows.join(own, F.col(key).eqNullSafe(F.col("_key")) & place.eqNullSafe(F.col("best")), "left_semi")
+
+    return write_version(winning(stored, False).unionByName(winning(df.select(*schema.fieldNames()), True)), base)
+
+
+def record_json(columns: list[str]) -> Column:
+    """The ``columns`` of a post record as one JSON object, NULLs included.
+
+    ``raw_jsonld``, if among them, holds JSON texts, which are nested as the values they are.
+    """
+    flat = F.to_json(F.struct(*[c for c in columns if c != "raw_jsonld"]), {"ignoreNullFields": "false"})
+    if "raw_jsonld" not in columns:
+        return flat
+    nested = F.concat(F.lit('{"raw_jsonld":['), F.array_join("raw_jsonld", ","), F.lit("],"))
+    return F.concat(nested, F.substring(flat, 2, F.length(flat)))
 
 
 def write_json_set(df: DataFrame, base: str, partition_by: str | None = None) -> str:
-    """Write a run's records as one JSON set; the newest set replaces the previous run's for readers."""
-    return write_version(df, base, fmt="json", partition_by=partition_by, ignoreNullFields="false")
+    """Write a run's records as one set of JSON lines; the newest set replaces the previous run's for readers."""
+    record = record_json([c for c in df.columns if c != partition_by]).alias("record")
+    return write_version(df.select(record, *[partition_by] if partition_by else []), base, fmt="text", partition_by=partition_by)
 
 
 def write_csv_report(df: DataFrame, base: str, partition_by: str | None = None) -> str:

@@ -46,6 +46,8 @@ MASTER = _schema(
     ("date_published", S), ("images", S), ("shared_url", S), ("description", S),
     ("source_file", S), ("raw_jsonld_present", B), ("reposts", L), ("fetched_url", S),
 )
+# The master that runs leave behind also names the last run that wrote each row; NULL: stored before any run.
+RUN_MASTER = StructType([*MASTER.fields, StructField("last_run", S)])
 RECORD_FILES = _schema(("file_name", S), ("saved_at", TS), ("body", S))
 
 SCHEMAS = {
@@ -91,16 +93,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_master(spark: SparkSession, path: str) -> DataFrame:
-    """The master table at ``path``; a missing master reads as an empty table.
+def read_master(spark: SparkSession, path: str, schema: StructType = MASTER) -> DataFrame:
+    """The master table at ``path``; a missing master reads as an empty table, a missing column as NULL.
 
     A master that exists but cannot be read fails the job rather than being
     treated as empty and overwritten later.
     """
     if not _exists(spark, path):
-        return spark.createDataFrame([], MASTER)
-    df = spark.read.schema(MASTER).parquet(path)
-    return df
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def html_files(pages: DataFrame) -> DataFrame:

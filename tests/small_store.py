@@ -55,10 +55,13 @@ ANSWERS = [
 ]
 
 
-def write_store(spark, root, campaigns=CAMPAIGNS, answers=()):
+RECORD_FILES = [("a.json", datetime(2025, 1, 1), '{"url": "u", "likes": 3}'), ("b.json", datetime(2025, 1, 1), '{"url": "u"} {}')]
+
+
+def write_store(spark, root, campaigns=CAMPAIGNS, answers=(), stored_pages=PAGES, record_files=RECORD_FILES):
     """Write all tables below ``root`` and return it as text."""
     pages = [(i, url, file, status, datetime(2025, 6, day), datetime(2025, 6, day), body if isinstance(body, bytes) else body.encode())
-             for i, url, file, status, day, body in PAGES]
+             for i, url, file, status, day, body in stored_pages]
     found = {"organic_results": [{"link": f"{SITE}/posts/ann_expo-activity-71-aa?utm_source=share"},
                                  {"link": f"{SITE}/posts/quill-activity-72-bb"}]}
     bodies = [None, json.dumps(found) + " junk", '{"organic_results": [], "organic_results": [{"link": "x"}]}', json.dumps(found)]
@@ -70,7 +73,7 @@ def write_store(spark, root, campaigns=CAMPAIGNS, answers=()):
                       for i, mode, words, names, urls, only, wanted, start, end in campaigns],
         "search_responses": [(i, None, query, datetime(2025, 6, 1 + i), body) for i, (query, body) in enumerate(responses)],
         "master_posts": [(f"{SITE}/posts/old",) + ("Old title", "Bo", "text", 1, 2, None, "[]") + (None,) * 6],
-        "record_files": [("a.json", datetime(2025, 1, 1), '{"url": "u", "likes": 3}'), ("b.json", datetime(2025, 1, 1), '{"url": "u"} {}')],
+        "record_files": record_files,
     }
     for name, rows in tables.items():
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")

@@ -4,8 +4,9 @@ import pytest
 from small_store import ANSWERS, SEARCHES, SITE, write_store
 
 from postlake.operators import discovery as DS
-from postlake.plans import jobs
-from postlake.sources.tables import CAMPAIGNS, crawled_pages
+from postlake.plans import campaigns, jobs
+from postlake.session import written
+from postlake.sources.tables import CAMPAIGNS
 
 QUILL, GONE = f"{SITE}/posts/quill-activity-72-bb", f"{SITE}/posts/gone-activity-74-dd"
 EXPO = 'site:social.example.com/posts "expo"'
@@ -53,10 +54,19 @@ def test_corpus_answers_requests(spark, root):
     assert rows(jobs.corpus_search(spark, root)) == [(3, EXPO, 1, f"{post}?utm_source=share"), (3, EXPO, 2, post)]
 
 
-def test_few_wanted_pages_leave_bodies_in_place(spark, root):
-    wanted = spark.createDataFrame([(4,)], "page_id long")
-    plan = DS.pages_of(crawled_pages(spark, root), wanted)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+@pytest.mark.parametrize("job", [jobs.candidate_pages, jobs.post_report, jobs.run_counts])
+def test_page_bodies_are_read_once_and_stay_in_place(spark, root, monkeypatch, job):
+    plans = []
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df)
+
+    monkeypatch.setattr(DS, "written", planned)
+    monkeypatch.setattr(campaigns, "written", planned)
+    plans.append(job(spark, root)._jdf.queryExecution().executedPlan().toString())
+    reads = [plan for plan in plans for line in plan.splitlines() if "raw_html" in line and "crawled_pages.parquet" in line]
+    assert len(reads) == 1 and "BroadcastHashJoin" in reads[0] and "hashpartitioning" not in reads[0]
 
 
 def test_request_expansion_counts(spark):
@@ -65,7 +75,7 @@ def test_request_expansion_counts(spark):
         (1, DS.EVENT_MODE, "s.example", "e1\ne2", "Acme", None, True, "Acme", "acme-1", None, None, 8, None),
         (2, DS.COMPANY_MODE, "s.example", "e1", "Acme\nBeta", None, True, "Acme", "acme-1", None, None, 8, None),
     ]
-    campaigns = spark.createDataFrame(made_up, CAMPAIGNS)
+    requested = spark.createDataFrame(made_up, CAMPAIGNS)
     slugs = spark.createDataFrame([(1, ["acme-1"]), (2, ["acme-1"])], "campaign_id long, slugs array<string>")
-    assert DS.search_requests(campaigns, slugs, DS.EVENT_MODE).count() == 12
-    assert DS.search_requests(campaigns, slugs, DS.COMPANY_MODE).count() == 13
+    assert DS.search_requests(requested, slugs, DS.EVENT_MODE).count() == 12
+    assert DS.search_requests(requested, slugs, DS.COMPANY_MODE).count() == 13

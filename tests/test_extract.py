@@ -67,7 +67,8 @@ CASES = [
      "url", "https://o"),
     ("canonical among rel tokens", page("{}", head='<link rel="alternate canonical" href="https://c">'), "url",
      "https://c"),
-    ("title tag with markup inside has no title", page("{}", head="<title>A <b>B</b></title>"), "title", None),
+    ("tags in a title are text", page("{}", head="<title>A <b>B</b> &amp; C</title>"), "title", "A <b>B</b> & C"),
+    ("only the first title counts", page("{}", head="<title></title><title>Second</title>"), "title", None),
     ("title tag", page("{}", head="<title>Plain &amp; simple</title>"), "title", "Plain & simple"),
     ("name= meta tags are not used by the standard rules",
      page("{}", head='<meta name="og:title" content="N">'), "title", None),
@@ -101,6 +102,15 @@ def test_extended_rules(spark):
     assert (ext.author, ext.description) == ("A", "D")
 
 
+@pytest.mark.parametrize("tags, title", [
+    ('<meta name="og:title" content="N"><meta property="og:title" content="P">', "P"),
+    ('<meta property="og:title" content=""><meta property="og:title" content="late"><meta name="og:title" content="N">', "N"),
+    ('<meta name="og:title"><meta name="og:title" content="late">', None),
+])
+def test_property_tags_win_over_name_tags(spark, tags, title):
+    assert parse_one(spark, page("{}", head=tags), profile="extended").title == title
+
+
 def test_reposts_on_request(spark):
     html = page(posting(interactionStatistic=[counter("Like", 3), counter("Share", "1.5K")]))
     assert parse_one(spark, html).reposts is None

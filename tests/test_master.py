@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+from postlake.operators import extract as X
 from postlake.operators import master as MS
 from postlake.plans import jobs
 from postlake.sources import tables as T
@@ -67,7 +68,7 @@ def test_app_row_keeps_folder_columns_and_null_urls_append(spark):
 
 def test_upsert_is_idempotent_on_stored_pages(spark, small_root, out_dir):
     first = jobs.master_upsert(spark, small_root, out=out_dir)
-    posts = jobs._filled(jobs._posts(spark, small_root)).filter(F.col("fetched_url").isNotNull())
+    posts = X.filled_url(jobs._posts(spark, small_root)).filter(F.col("fetched_url").isNotNull())
     incoming = MS.master_rows(posts, "keyword", keep=("fetched_at", "page_id"))
     again = MS.upsert(first, incoming, "keyword")
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)

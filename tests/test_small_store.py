@@ -27,7 +27,7 @@ def test_every_page_gives_a_post(spark, root):
     expected = [
         (1, "Old", "Spring expo opens", "Ann Lee", "2025-05-11T00:00:00", 1, 1),
         (2, "Great day �", "Spring expo  opens", "Ann Lee", "2025-05-11T10:00:00+05:30", 1234, 5),
-        (3, None, None, None, None, 12, 3),
+        (3, "Feed <b>view</b>", None, None, None, 12, 3),
         (4, "Quill � news", "展会开幕", "Quill Works", "2025-01-02T00:00:00", None, None),
         (5, "Deep", None, None, None, None, None),
         (7, "Saved � page", None, None, None, None, None),
@@ -98,7 +98,7 @@ def test_runs_build_on_each_other(spark, root, out_dir):
     assert {f"{SITE}/posts/old", ANN, QUILL, f"{SITE}/feed/update/urn:sx:activity:71/"} <= urls
     with open(glob.glob(f"{out_dir}/campaign_run/reports/*/campaign_id=2/*.csv")[0], encoding="utf-8") as report:
         assert [(r["url"], r["author"], r["engagement"]) for r in csv.DictReader(report)] == [(QUILL, "Quill Works", "0")]
-    sets = glob.glob(f"{out_dir}/keyword_run/run_records/*/*.json")
+    sets = glob.glob(f"{out_dir}/keyword_run/run_records/*/*.txt")
     records = [json.loads(line) for path in sets for line in open(path, encoding="utf-8")]
     assert sorted((r["url"], r["likes"]) for r in records) == [(ANN, 1234), (QUILL, None)]
 
