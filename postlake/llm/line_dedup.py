@@ -88,12 +88,13 @@ def _possible_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def _near_lines(lines: DataFrame, min_words: int) -> DataFrame:
     """line_id of those ``lines`` that are one word away from an earlier one."""
-    lines = written(lines.dropDuplicates(["line_id"]).withColumn("mark", F.expr(_MARK)))
-    versions = (lines.select("line_id", "place", F.explode(F.expr(_VERSIONS.format(least=min_words))).alias("v"))
-                .select("line_id", "place", "v.version", "v.gap"))
+    lines = written(lines.dropDuplicates(["line_id"]).withColumns({"mark": F.expr(_MARK), "n": F.monotonically_increasing_id()}))
+    narrow = lines.select("n", F.explode(F.expr(_VERSIONS.format(least=min_words))).alias("v")).select("n", "v.version", "v.gap")
     # Most versions occur once; only their hashes are shuffled to find the others.
-    shared = written(versions.groupBy("version").count().filter("count > 1").select("version"))
-    versions = written(versions.join(shared, "version", "left_semi"))
+    shared = narrow.groupBy("version").count().filter("count > 1").select("version")
+    narrow = written(narrow.join(written(shared), "version", "left_semi"))
+    lines = written(lines.join(narrow.select("n").distinct(), "n", "left_semi").select("n", "line_id", "place", "words"))
+    versions = written(narrow.join(lines.select("n", "line_id", "place"), "n").select("line_id", "place", "version", "gap"))
     words = lines.select("line_id", "words")
 
     def compared(pairs: DataFrame) -> DataFrame:
@@ -126,9 +127,10 @@ def _marked(docs: DataFrame, min_words: int) -> DataFrame:
     lines = written(_lines(keyed, min_words))
     distinct = written(lines.groupBy("line_id").agg(F.min("place").alias("place"), F.max("ends").alias("ends"), F.count("*").alias("n")))
     near = written(_near_lines(_possible_lines(keyed, distinct), min_words)).withColumn("near", F.lit(True))
-    repeated = written(distinct.select("line_id", F.col("place").alias("first_place"), "n").join(near, "line_id", "left").filter("near OR n > 1"))
-    gone = written(lines.select("line_id", "place").join(repeated, "line_id").filter("near OR NOT place <=> first_place")
-                   .groupBy("place.doc").agg(F.sort_array(F.collect_set("place.line_no")).alias("gone")))
+    first = distinct.filter("n > 1").select("line_id", F.struct("place.doc", "place.line_no").alias("first"))
+    lines = lines.select("line_id", F.struct("place.doc", "place.line_no").alias("here"))
+    gone = written(lines.join(written(first.join(near, "line_id", "full")), "line_id").filter("near OR here <> first")
+                   .groupBy("here.doc").agg(F.sort_array(F.collect_set("here.line_no")).alias("gone")))
     return docs.join(gone, "doc", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
 
 
