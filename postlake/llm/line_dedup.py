@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from postlake.session import written
 
 MIN_WORDS = 5
-BROADCAST_LINES = 500_000  # about 40 MB; more lines are joined by a shuffle
+BROADCAST_LINES = 500_000  # at most about 40 MB are sent to all executors; tables of more lines are joined by a shuffle
 
 _BLANKS = " \t\r\x0b\x0c"
 
@@ -63,58 +63,60 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     """One narrow row per line with words: its place, a 128-bit hash and its end keys."""
     lines = docs.select("doc", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(_BLANKS))).filter("line <> ''")
-    n = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    keys = F.when(n >= min_words - 1, _end_keys(F.col("line"), n)).otherwise(F.array().cast("array<bigint>"))
+    # A column of its own, or the words would be counted again at each use.
+    lines = lines.withColumn("n", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
+    keys = F.when(F.col("n") >= min_words - 1, _end_keys(F.col("line"), F.col("n"))).otherwise(F.array().cast("array<bigint>"))
     return lines.select(F.struct("doc_id", "doc", "line_no").alias("place"), F.unhex(F.md5("line")).alias("line_id"),
                         keys.alias("ends"))
 
 
-def _possible_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """(line_id, place, words) of the distinct lines that share one end with another one."""
+def _sent(table: DataFrame, rows: str = "1") -> DataFrame:
+    """The written ``table``, to be broadcast if its rows (each counts as ``rows``) are few, else left to a shuffle."""
+    n_rows = table.agg(F.sum(F.expr(rows))).first()[0] or 0
+    return F.broadcast(table) if n_rows <= BROADCAST_LINES else table
+
+
+def _possible_lines(distinct: DataFrame) -> DataFrame:
+    """(n, line_id, place) of the distinct lines that share one end with another one; n rises with the place."""
     ends = distinct.select(F.xxhash64("line_id").alias("line_key"), F.explode("ends").alias("end"))
     # Few ends are shared; written first, they are sent to the lines, which stay in place.
     shared = written(ends.groupBy("end").count().filter("count > 1").select("end"))
-    keys = written(ends.join(shared, "end", "left_semi").select("line_key").distinct())
-    found = distinct.select("place", "line_id", F.xxhash64("line_id").alias("line_key")).join(keys, "line_key", "left_semi")
-    by_doc = written(found.groupBy("place.doc").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted")))
-    n_lines = by_doc.agg(F.sum(F.size("wanted"))).first()[0] or 0
-    if n_lines <= BROADCAST_LINES:
-        by_doc = F.broadcast(by_doc)
-    line = F.expr("transform(wanted, w -> struct(w.line_id, w.place, lines[w.place.line_no] AS line))")
-    return (docs.join(by_doc, "doc").select("wanted", F.split("text", "\n").alias("lines"))
-            .select(F.explode(line).alias("w")).select(
-        "w.line_id", "w.place", F.split(F.btrim("w.line", F.lit(_BLANKS)), " ").alias("words")))
+    keys = written(ends.join(_sent(shared), "end", "left_semi").select("line_key").distinct())
+    found = distinct.select("place", "line_id", F.xxhash64("line_id").alias("line_key")).join(_sent(keys), "line_key", "left_semi")
+    return written(found.select("line_id", "place").orderBy("place").withColumn("n", F.monotonically_increasing_id()))
 
 
-def _near_lines(lines: DataFrame, min_words: int) -> DataFrame:
-    """line_id of those ``lines`` that are one word away from an earlier one."""
-    lines = written(lines.dropDuplicates(["line_id"]).withColumn("mark", F.expr(_MARK)))
-    versions = (lines.select("line_id", "place", F.explode(F.expr(_VERSIONS.format(least=min_words))).alias("v"))
-                .select("line_id", "place", "v.version", "v.gap"))
-    words = lines.select("line_id", "words")
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        """Each pair's later line, its key, and whether both have the same words apart from the gaps."""
-        return (pairs.filter("place > other_place").join(words, "line_id")
-                .join(words.toDF("other_id", "other_words"), "other_id")
-                .select("line_id", "version", F.expr(
-                    f"{_without('words', 'gap')} = {_without('other_words', 'other_gap')}").alias("equal")))
+def _line_words(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """(n, words) of the ``found`` lines, read from their documents; documents that repeat give their lines again."""
+    by_doc = written(found.groupBy("place.doc").agg(F.collect_list(F.struct("n", "place.line_no")).alias("wanted")))
+    line = F.expr("transform(wanted, w -> struct(w.n, lines[w.line_no] AS line))")
+    return (docs.join(_sent(by_doc, "size(wanted)"), "doc").select("wanted", F.split("text", "\n").alias("lines"))
+            .select(F.explode(line).alias("w")).select("w.n", F.split(F.btrim("w.line", F.lit(_BLANKS)), " ").alias("words")))
 
+
+def _near_lines(lines: DataFrame, min_words: int) -> DataFrame:
+    """n of those ``lines`` (n, words) that are one word away from one with a smaller n."""
+    lines = written(lines)
+    versions = written(lines.withColumn("mark", F.expr(_MARK))
+                       .select("n", F.explode(F.expr(_VERSIONS.format(least=min_words))).alias("v")).select("n", "v.version", "v.gap"))
+    cut = versions.filter("gap >= 0")
+    whole = written(versions.filter("gap < 0").select("version", F.col("n").alias("other"), F.col("gap").alias("other_gap")).distinct())
     # Lines that differ only in the word at one gap all match each other, so the earliest stands for all of them.
-    earliest = F.min(F.struct(F.col("place").alias("other_place"), F.col("line_id").alias("other_id"),
-                              F.col("gap").alias("other_gap"))).alias("first")
-    cut, whole = versions.filter("gap >= 0"), versions.filter("gap < 0")
-    pairs = [cut.join(cut.groupBy("version", "gap").agg(earliest), ["version", "gap"]),
-             cut.join(whole.groupBy("version").agg(earliest), "version"),
-             whole.join(cut.groupBy("version").agg(earliest), "version")]
-    columns = ["line_id", "place", "version", "gap", "first.*"]
-    checked = written(compared(pairs[0].select(columns).union(pairs[1].select(columns)).union(pairs[2].select(columns))))
-    # Where a key brought different words together, every earlier line under it is compared.
-    mixed = versions.join(checked.filter("NOT equal").select("version").distinct(), "version", "left_semi")
-    mixed = mixed.select("line_id", "place", "version", "gap")
-    others = mixed.toDF("other_id", "other_place", "version", "other_gap")
-    rest = compared(mixed.join(others, "version").filter("gap = other_gap OR gap < 0 OR other_gap < 0"))
-    return checked.union(rest).filter("equal").select("line_id").distinct()
+    earliest = cut.groupBy("version", "gap").agg(F.min("n").alias("other")).withColumn("other_gap", F.col("gap"))
+    columns = ["version", "n", "gap", "other", "other_gap"]
+    pairs = written(cut.join(earliest, ["version", "gap"]).filter("n > other").select(columns)
+                    .union(cut.join(_sent(whole), "version").select(columns)).distinct())
+
+    ids = written(pairs.select("n").union(pairs.select("other")).distinct())
+    words = written(lines.join(_sent(ids), "n", "left_semi").dropDuplicates(["n"]))
+    equal = F.expr(f"{_without('words', 'gap')} = {_without('other_words', 'other_gap')}")
+    checked = written(pairs.join(words, "n").join(words.toDF("other", "other_words"), "other").select(*columns, equal.alias("equal")))
+    # Where a key brought different words together, its lines are grouped by the words themselves.
+    mixed = checked.filter("NOT equal AND other_gap >= 0").select("version", "gap").distinct()
+    mixed = (cut.join(mixed, ["version", "gap"], "left_semi").join(lines, "n")
+             .select("n", "gap", F.expr(f"array_join({_without('words', 'gap')}, ' ')").alias("rest")))
+    rest = mixed.join(mixed.groupBy("gap", "rest").agg(F.min("n").alias("other")), ["gap", "rest"]).filter("n > other")
+    return checked.filter("equal").select(F.greatest("n", "other").alias("n")).union(rest.select("n")).distinct()
 
 
 def _marked(docs: DataFrame, min_words: int) -> DataFrame:
@@ -122,12 +124,14 @@ def _marked(docs: DataFrame, min_words: int) -> DataFrame:
     keyed = docs.select("doc", "doc_id", "text")
     lines = written(_lines(keyed, min_words))
     distinct = written(lines.groupBy("line_id").agg(F.min("place").alias("place"), F.max("ends").alias("ends"), F.count("*").alias("n")))
-    near = written(_near_lines(_possible_lines(keyed, distinct), min_words)).withColumn("near", F.lit(True))
+    found = _possible_lines(distinct)
+    near = written(_near_lines(_line_words(keyed, found), min_words))
+    near = found.join(_sent(near), "n", "left_semi").select("line_id", F.lit(True).alias("near"))
     first = distinct.filter("n > 1").select("line_id", F.struct("place.doc", "place.line_no").alias("first"))
     lines = lines.select("line_id", F.struct("place.doc", "place.line_no").alias("here"))
-    gone = written(lines.join(written(first.join(near, "line_id", "full")), "line_id").filter("near OR here <> first")
+    gone = written(lines.join(_sent(written(first.join(near, "line_id", "full"))), "line_id").filter("near OR here <> first")
                    .groupBy("here.doc").agg(F.sort_array(F.collect_set("here.line_no")).alias("gone")))
-    return docs.join(gone, "doc", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
+    return docs.join(_sent(gone, "size(gone)"), "doc", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
 
 
 # The lines between each two removed ones, in order; ``lines`` is bound once.
