@@ -173,6 +173,12 @@ def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """``docs`` without the documents that contain a benchmark item.
+
+    A document is known by a hash of its id and text, so one with a NULL id
+    goes too, and one that only shares the id of a leaking document stays.
+    """
+    found = benchmark_leaks(docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text"),
+                            spark.read.parquet(f"{root}/benchmark.parquet"))
+    found = written(found.select(F.col("doc_id").alias("leak")).distinct())
+    return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["leak"], "left_anti")

@@ -123,4 +123,8 @@ def first_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> Data
     as one document; rows with a NULL id stay, since nothing names them.
     """
     gone = near_duplicate_groups(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    kept = docs.join(written(gone), "doc_id", "left_anti")
+    # Only the texts of repeated ids are compared; all others stay in place.
+    repeated = written(docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
+    return (kept.join(repeated, "doc_id", "left_anti")
+            .union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])))

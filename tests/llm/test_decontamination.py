@@ -67,6 +67,7 @@ def test_benchmark_stays_on_the_executors(spark, docs_of, monkeypatch, capsys):
 
 def test_documents_with_leaks_go(spark, docs_of, tmp_path):
     spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    docs = docs_of("so one two three four five six", "clean text", (None, "kept"))
+    docs = docs_of("so one two three four five six", "clean text", (None, "kept"), (None, "one two three four five six"))
+    docs = docs.selectExpr("*", "'x' AS leak")
     kept = without_leaks(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns and {r.text for r in kept.collect()} == {"clean text", "kept"}

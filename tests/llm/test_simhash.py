@@ -81,3 +81,10 @@ def test_one_document_of_each_group_stays(spark, docs_of):
     docs = docs_of((3, "a b c d e"), (1, "a b c d e"), (2, "something else here"))
     kept = first_of_each_group(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_rows_without_an_id_stay_and_repeated_rows_count_once(spark, docs_of):
+    docs = docs_of((1, "a b c d e"), (1, "a b c d e"), (2, "a b c d e"), (None, "a b c d e"), (None, "a b c d e"), (3, None))
+    kept = first_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect() if r.text) == [(0, "a b c d e"), (0, "a b c d e"), (1, "a b c d e")]
