@@ -88,7 +88,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ones = keys.filter(is_set | (F.col("bit") >= 64)).withColumnRenamed("fingerprint", "a")
     zeros = keys.filter(~is_set).withColumnRenamed("fingerprint", "b")
     near = (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits) & ((F.col("bit") < 64) | (F.col("a") < F.col("b")))
-    return ones.join(zeros, ["bit", "rest"]).filter(near).select("a", "b")
+    # Each fingerprint has one key per bit, which the planner's size estimate leaves out: unhinted, it would broadcast them all.
+    return ones.join(zeros.hint("merge"), ["bit", "rest"]).filter(near).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

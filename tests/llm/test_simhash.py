@@ -63,6 +63,11 @@ def test_links_at_every_distance(spark):
                          if a < b and 0 < ((a ^ b) % 2**64).bit_count() <= max_bits}
 
 
+def test_keys_of_a_small_table_are_not_broadcast(spark):
+    links = fingerprint_links(spark.range(1000).selectExpr("xxhash64(id) AS fingerprint"))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 99), (100, 100), (7, 3), (7, 3)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
