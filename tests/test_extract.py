@@ -4,12 +4,15 @@ All page content below is made up for the tests.
 """
 
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from small_store import make_pages
 from postlake.operators import extract as X
+from postlake.operators import markup as MK
 from postlake.sources import tables as T
 
 
@@ -141,3 +144,22 @@ def test_parse_ignores_partitioning(spark, small_root):
     a = X.parse_posts(pages).select(*X.POST_COLUMNS).orderBy("page_id").collect()
     b = X.parse_posts(pages.repartition(3, F.rand())).select(*X.POST_COLUMNS).orderBy("page_id").collect()
     assert a == b
+
+
+def peak_mb(job):
+    """The result of ``job`` and the most memory that Python objects took meanwhile."""
+    tracemalloc.start()
+    try:
+        return job(), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_large_batch_of_pages_is_parsed_in_parts():
+    pages = [page(posting(articleBody=f"{i} " + "x" * 400_000)).encode() for i in range(60)] + [b"", None]
+    batch = pa.record_batch({"page_id": pa.array(range(62)), "raw_html": pa.array(pages, pa.binary())})
+    parsed, mb = peak_mb(lambda: list(MK._scan_batches("raw_html", "doc")([batch])))
+    rows = pa.Table.from_batches(parsed).to_pylist()
+    assert [r["page_id"] for r in rows] == list(range(62))
+    assert [r["doc"] for r in rows] == [MK.scan_page((p or b"").decode()) for p in pages]
+    assert mb < 16
