@@ -163,3 +163,11 @@ def test_large_batch_of_pages_is_parsed_in_parts():
     assert [r["page_id"] for r in rows] == list(range(62))
     assert [r["doc"] for r in rows] == [MK.scan_page((p or b"").decode()) for p in pages]
     assert mb < 16
+
+
+def test_large_batch_of_json_is_decoded_in_parts():
+    texts = [json.dumps({"n": i, "text": "x" * 400_000}) for i in range(60)] + [None, "", "{} {}", "7"]
+    found, mb = peak_mb(lambda: MK._single_json(pa.array(texts)))
+    assert found.to_pylist() == texts[:60] + [None, None, None, "7"]
+    assert mb < 16
+    assert MK._single_json(pa.array([], pa.string())).to_pylist() == []
