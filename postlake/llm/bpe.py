@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from postlake.llm.pieces import SLICE_BYTES, PieceEncoder, small_batches, tokenizer_path
+from postlake.llm.pieces import PieceEncoder, small_batches, tokenizer_path
 from postlake.llm.words import slices
 
 TOKENIZER = "word_bpe_49k.json"
 SHORT_WORD = 256
 NO_RANK = 1 << 60
+MAX_PIECES = 200_000  # kept encoded, about 40 MB a worker process; few of the rarer ones come back
+SLICE_BYTES = 2 << 20  # of text, encoded at once
 
 
 def byte_characters() -> list[str]:
@@ -48,7 +50,9 @@ class BytePairs:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        library = Tokenizer.from_str(definition)
+        # Only the library's handling of text is used, so its own copy of the vocabulary is left out.
+        library = Tokenizer.from_str(json.dumps(spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [],
+                                                        "post_processor": None}))
         self.normalize, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         model = spec["model"]
         ids, end = model["vocab"], model["end_of_word_suffix"]
@@ -127,7 +131,7 @@ def _vocabulary(definition: str) -> BytePairs:
 def _encoder(definition: str) -> PieceEncoder:
     """The worker process's encoder, kept for its later tasks."""
     vocabulary = _vocabulary(definition)
-    return PieceEncoder(lambda pieces: [array("i", vocabulary.encode(p)).tobytes() for p in pieces])
+    return PieceEncoder(lambda pieces: [array("i", vocabulary.encode(p)).tobytes() for p in pieces], MAX_PIECES)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:

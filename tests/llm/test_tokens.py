@@ -57,6 +57,14 @@ def test_full_store_keeps_pieces_in_use():
     assert asked.count("same") == 1 and len(encoder.newer) + len(encoder.older) <= 6
 
 
+def test_worker_lets_rare_pieces_go():
+    with open(PATH, encoding="utf-8") as file:
+        encoder = bpe._encoder(file.read())
+    for start in range(0, 400_000, 50_000):
+        encoder.encode(pa.array([" ".join(f"{i:x}" for i in range(start, start + 50_000))]))
+    assert len(encoder.newer) + len(encoder.older) <= 300_000
+
+
 def test_files_read_back_in_order(spark, docs_of, library, tmp_path):
     rows = [(len(ODD) - i, t) for i, t in enumerate(ODD)] + [(None, "no id"), (3, "again")]
     token_files.write_token_files(docs_of(*rows), f"{tmp_path}/tokens", PATH)
