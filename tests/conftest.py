@@ -12,7 +12,8 @@ from postlake.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8)
+    # Some tests look for table names in plans, which would cut long paths short.
+    session = build_session(master="local[4]", shuffle_partitions=8, extra={"spark.sql.maxMetadataStringLength": "1000"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postlake-test-ckpt-"))
     yield session

@@ -40,7 +40,7 @@ def test_stream_master_equals_batch_upsert(spark, small_root, out_dir):
     land(spark, small_root, folder, [3, 1, 4, 2])
     master_path = T.table_path(small_root, "master_posts")
     streamed = ingest_page_stream(spark, f"{folder}/part=*", master_path, out_dir, files_per_batch=1)
-    posts = jobs._filled(jobs._posts(spark, small_root))
+    posts = X.filled_url(jobs._posts(spark, small_root))
     incoming = MS.master_rows(posts, "keyword", keep=("fetched_at", "page_id"))
     batch = MS.upsert(T.read_master(spark, master_path), incoming, "keyword")
     assert rows(streamed) == rows(batch)
