@@ -131,7 +131,8 @@ def _marked(docs: DataFrame, min_words: int) -> DataFrame:
     lines = lines.select("line_id", F.struct("place.doc", "place.line_no").alias("here"))
     gone = written(lines.join(_sent(written(first.join(near, "line_id", "full"))), "line_id").filter("near OR here <> first")
                    .groupBy("here.doc").agg(F.sort_array(F.collect_set("here.line_no")).alias("gone")))
-    return docs.join(gone, "doc", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
+    # The lines to remove grow with the corpus, so they are never broadcast; hashing them saves a sort of the texts.
+    return docs.join(gone.hint("shuffle_hash"), "doc", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
 
 
 # The lines between each two removed ones, in order; ``lines`` is bound once.

@@ -70,3 +70,8 @@ def test_very_many_repeated_lines_in_one_text(docs_of):
     lines = [f"line {i} of a very long list" for i in range(100_000)]
     rows = remove_repeated_lines(docs_of("\n".join(lines), "\n".join([*lines, "end"]))).orderBy("doc_id").collect()
     assert rows[1].n_lines == 100_001 and rows[1].text == "end"
+
+
+def test_few_removed_lines_are_joined_like_many(docs_of):
+    plan = remove_repeated_lines(docs_of("x\ny", "y\nz"))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
