@@ -6,7 +6,7 @@ from small_store import ANSWERS, SEARCHES, SITE, write_store
 from postlake.operators import discovery as DS
 from postlake.plans import campaigns, jobs
 from postlake.session import written
-from postlake.sources.tables import CAMPAIGNS
+from postlake.sources.tables import CAMPAIGNS, read_table
 
 QUILL, GONE = f"{SITE}/posts/quill-activity-72-bb", f"{SITE}/posts/gone-activity-74-dd"
 EXPO = 'site:social.example.com/posts "expo"'
@@ -69,6 +69,11 @@ def test_page_bodies_are_read_once_and_stay_in_place(spark, root, monkeypatch, j
     assert len(reads) == 1 and "BroadcastHashJoin" in reads[0] and "hashpartitioning" not in reads[0]
 
 
+def test_search_responses_are_decoded_once(spark, root):
+    links = DS.result_links(read_table(spark, root, "search_responses"))
+    assert links._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_request_expansion_counts(spark):
     # Made-up campaigns: 2 events, 1 company, 1 slug in event mode; 2 companies, 1 event, 1 slug in company mode.
     made_up = [
