@@ -7,9 +7,10 @@ from datetime import datetime
 import pytest
 from small_store import PAGES, SITE, write_store
 
-from postlake.operators.records import RECORD_STORE
+from postlake.operators.records import RECORD_STORE, import_records
 from postlake.plans import jobs
 from postlake.plans.runs import current_records
+from postlake.sources.tables import read_table
 
 # Made-up record files: one as old as page 4, one newer than page 1, one for a URL that no page has, and a broken one.
 KEY = "social.example.com_posts_"
@@ -53,6 +54,11 @@ def test_latest_record_stays_whole_whatever_comes_first(spark, root, tmp_path):
     assert glob.glob(f"{tmp_path}/a/record_quarantine*/*.parquet")
 
 
+def test_record_files_are_decoded_once(spark, root):
+    imported = import_records(read_table(spark, root, "record_files"))
+    assert imported._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_master_comes_back_from_records(spark, root, tmp_path):
     master = jobs.master_rebuild(spark, root, str(tmp_path))
     expected = [
