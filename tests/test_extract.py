@@ -171,3 +171,13 @@ def test_large_batch_of_json_is_decoded_in_parts():
     assert found.to_pylist() == texts[:60] + [None, None, None, "7"]
     assert mb < 16
     assert MK._single_json(pa.array([], pa.string())).to_pylist() == []
+
+
+def test_clean_json_of_a_large_batch_is_never_held_whole():
+    texts = pa.array([json.dumps({"n": i, "text": "x" * 400_000}) for i in range(60)] + [None, "{} {}"])
+    idle, most, found = pa.total_allocated_bytes(), 0, []
+    for part in MK._single_json_batches(iter([texts, texts[:0], texts[59:]])):
+        most = max(most, pa.total_allocated_bytes() - idle)
+        found += part.to_pylist()
+    assert found == texts.to_pylist()[:60] + [None, None] + [texts[59].as_py(), None, None]
+    assert most < 4e6
